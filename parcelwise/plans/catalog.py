@@ -55,6 +55,14 @@ class OrderData:
             rel["int_orders_with_delivery_delay"], st["stg_order_reviews"], rel["dim_customers"],
             rel["order_item_summary"], st["stg_order_payments"])
 
+    @property
+    def check_tables(self) -> dict[str, DataFrame]:
+        """Every relation the declared data checks look at, by name."""
+        tables = dict(self.staged)
+        for name in S.MARTS:
+            tables[name] = self.relations[name]
+        return tables
+
     @property
     def score_requests(self) -> DataFrame:
         return raw_io.read_table(self.spark, self.raw_dir, S.SCORE_REQUESTS)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.operators import analytics as A
+from parcelwise.operators import profiling as P
+from parcelwise.operators import sampling
+from parcelwise.operators import quality as V
 from parcelwise.plans.catalog import OrderData
 
 
@@ -148,3 +151,85 @@ def cohort_ltv(spark: SparkSession, raw_dir: str) -> DataFrame:
 def cohort_ltv_by_person(spark: SparkSession, raw_dir: str) -> DataFrame:
     data = _data(spark, raw_dir)
     return A.cohort_ltv(A.with_person_key(data.fact, data["dim_customers"]), "customer_unique_id")
+
+
+# ------------------------------------------------------------- data checks
+
+def not_null_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.not_null_violations(_data(spark, raw_dir).check_tables)
+
+
+def unique_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.unique_violations(_data(spark, raw_dir).check_tables)
+
+
+def accepted_values_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.accepted_values_violations(_data(spark, raw_dir).check_tables)
+
+
+def relationship_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.relationship_violations(_data(spark, raw_dir).check_tables)
+
+
+def run_data_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.run_checks(_data(spark, raw_dir).check_tables)
+
+
+# ---------------------------------------------------------------- profile
+
+DESCRIBED_COLUMNS = ("delay_days", "total_delivery_days", "estimated_delivery_days",
+                     "order_total_value", "avg_freight_value", "n_items", "payment_installments",
+                     "review_score")
+CORRELATED_COLUMNS = ("delay_days", "total_delivery_days", "estimated_delivery_days",
+                      "order_total_value", "avg_freight_value", "n_items", "payment_installments",
+                      "is_delayed")
+TAIL_COLUMNS = ("order_total_value", "avg_freight_value")
+
+
+def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.null_profile(_data(spark, raw_dir).fact)
+
+
+def describe_numeric(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.describe_numeric(_data(spark, raw_dir).fact, DESCRIBED_COLUMNS)
+
+
+def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.class_balance(_data(spark, raw_dir).fact, "is_delayed")
+
+
+def delay_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.histogram(_data(spark, raw_dir).fact, "delay_days", bins=45, lo_clip=-15.0, hi_clip=30.0)
+
+
+def review_score_box_by_bucket(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.box_stats(_data(spark, raw_dir).fact, "review_score", by="delay_bucket")
+
+
+def order_value_box(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.box_stats(_data(spark, raw_dir).fact, "order_total_value", upper=1000.0)
+
+
+def freight_box(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.box_stats(_data(spark, raw_dir).fact, "avg_freight_value", upper=150.0)
+
+
+def correlation_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.correlation_matrix(_data(spark, raw_dir).fact, CORRELATED_COLUMNS)
+
+
+def tail_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.tail_quantiles(_data(spark, raw_dir).fact, TAIL_COLUMNS, q=0.99)
+
+
+def tail_quantiles_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.tail_quantiles_approx(_data(spark, raw_dir).fact, TAIL_COLUMNS, q=0.99)
+
+
+def delay_quantiles_by_state_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return P.approx_quantiles_by(_data(spark, raw_dir).fact, "delay_days", "customer_state",
+                                 {"p50": 0.5, "p90": 0.9})
+
+
+def stratified_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sampling.stratified_sample(_data(spark, raw_dir).fact, "is_delayed", n=10_000, seed=42)
