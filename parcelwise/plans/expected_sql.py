@@ -353,3 +353,191 @@ COHORT_LTV_BY_PERSON = _cohorts("""
     FROM fct_delivery_performance f
     JOIN (SELECT customer_id, min(customer_unique_id) AS customer_unique_id
           FROM dim_customers GROUP BY customer_id) p ON p.customer_id = f.customer_id""")
+
+
+# ------------------------------------------------------------- data checks
+
+def _checks():
+    from parcelwise.operators.quality import DECLARED_CHECKS
+
+    return DECLARED_CHECKS
+
+
+def _sql_list(values) -> str:
+    return ", ".join(repr(v) if isinstance(v, str) else str(v) for v in values)
+
+
+def _null_rows(c) -> str:
+    return (f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, "
+            f"count_if({c.column} IS NULL) AS null_rows FROM {c.table}")
+
+
+def _unique_values(c) -> str:
+    return (f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, "
+            f"CAST({c.column} AS VARCHAR) AS value, count(*) AS occurrences FROM {c.table} "
+            f"WHERE {c.column} IS NOT NULL GROUP BY {c.column} HAVING count(*) > 1")
+
+
+def _outside_values(c) -> str:
+    return (f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, "
+            f"CAST({c.column} AS VARCHAR) AS value, count(*) AS occurrences FROM {c.table} "
+            f"WHERE {c.column} IS NOT NULL AND {c.column} NOT IN ({_sql_list(c.values)}) GROUP BY {c.column}")
+
+
+def _orphans(c) -> str:
+    return (f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, "
+            f"CAST(t.{c.column} AS VARCHAR) AS value, count(*) AS rows FROM {c.table} t "
+            f"WHERE t.{c.column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {c.parent} p WHERE p.{c.parent_field} = t.{c.column}) GROUP BY t.{c.column}")
+
+
+def _of_kind(kind: str):
+    return [c for c in _checks() if c.kind == kind]
+
+
+NOT_NULL_VIOLATIONS = _with("SELECT * FROM (" + " UNION ALL ".join(
+    _null_rows(c) for c in _of_kind("not_null")) + ") t WHERE null_rows >= 1")
+UNIQUE_VIOLATIONS = _with(" UNION ALL ".join(_unique_values(c) for c in _of_kind("unique")))
+ACCEPTED_VALUES_VIOLATIONS = _with(" UNION ALL ".join(
+    _outside_values(c) for c in _of_kind("accepted_values")))
+RELATIONSHIP_VIOLATIONS = _with(" UNION ALL ".join(_orphans(c) for c in _of_kind("relationships")))
+
+
+def _failures(c) -> str:
+    head = f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
+    if c.kind == "not_null":
+        return head + f"count_if({c.column} IS NULL) AS failures FROM {c.table}"
+    if c.kind == "unique":
+        return head + f"count(*) AS failures FROM ({_unique_values(c)})"
+    if c.kind == "accepted_values":
+        return head + f"count(*) AS failures FROM ({_outside_values(c)})"
+    return head + f"coalesce(sum(rows), 0) AS failures FROM ({_orphans(c)})"
+
+
+RUN_DATA_CHECKS = _with("SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, "
+                        "failures = 0 AS passed FROM (" + " UNION ALL ".join(
+                            _failures(c) for c in _checks()) + ") t")
+
+
+# ---------------------------------------------------------------- profile
+
+_FACT_TYPES = (
+    ("order_id", "string"), ("customer_id", "string"), ("customer_state", "string"),
+    ("customer_city", "string"), ("order_purchase_timestamp", "timestamp_ntz"),
+    ("order_delivered_customer_date", "timestamp_ntz"), ("order_estimated_delivery_date", "timestamp_ntz"),
+    ("delay_days", "double"), ("is_delayed", "int"), ("delay_bucket", "string"),
+    ("total_delivery_days", "double"), ("estimated_delivery_days", "double"), ("purchase_month", "int"),
+    ("purchase_day_of_week", "int"), ("review_score", "int"), ("n_items", "bigint"),
+    ("order_total_value", "decimal(28,2)"), ("avg_freight_value", "double"),
+    ("primary_seller_state", "string"), ("primary_product_category", "string"),
+    ("payment_type", "string"), ("payment_installments", "int"), ("payment_value", "decimal(18,2)"),
+)
+
+NULL_PROFILE = _with(
+    "SELECT column_name, data_type, null_count, "
+    f"{_rounded('null_count', 'total_rows', 2, 100)} AS null_pct, total_rows FROM (" + " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{c}' AS column_name, '{t}' AS data_type, count_if({c} IS NULL) AS null_count, "
+        f"count(*) AS total_rows FROM fct_delivery_performance" for i, (c, t) in enumerate(_FACT_TYPES))
+    + ") t WHERE null_count > 0 ORDER BY null_count DESC, pos")
+
+
+def _long(columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM fct_delivery_performance "
+        f"WHERE {c} IS NOT NULL" for i, c in enumerate(columns))
+
+
+_DESCRIBED = ("delay_days", "total_delivery_days", "estimated_delivery_days", "order_total_value",
+              "avg_freight_value", "n_items", "payment_installments", "review_score")
+
+DESCRIBE_NUMERIC = _with(f"""
+SELECT column_name, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM ({_long(_DESCRIBED)}) t GROUP BY pos, column_name ORDER BY pos
+""")
+
+CLASS_BALANCE = _with("""
+SELECT is_delayed, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM fct_delivery_performance GROUP BY is_delayed ORDER BY is_delayed
+""")
+
+DELAY_HISTOGRAM = _with("""
+SELECT b.bin, s.lo + b.bin * s.w AS bin_start, s.lo + (b.bin + 1) * s.w AS bin_end,
+       CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM span s
+CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(45)) b
+LEFT JOIN (
+    SELECT bin, count(*) AS rows FROM (
+        SELECT least(greatest(CASE WHEN v < s.lo + g * s.w THEN g - 1
+                                   WHEN v >= s.lo + (g + 1) * s.w THEN g + 1 ELSE g END, 0), 44) AS bin
+        FROM (SELECT v, CAST(floor((v - s.lo) / s.w) AS INTEGER) AS g FROM clipped, span s) x, span s) y
+    GROUP BY bin) c ON c.bin = b.bin
+WHERE s.lo IS NOT NULL
+ORDER BY b.bin
+""", extra="""
+clipped AS (
+    SELECT CASE WHEN delay_days < -15 THEN -15.0 WHEN delay_days > 30 THEN 30.0
+                ELSE delay_days END AS v
+    FROM fct_delivery_performance WHERE delay_days IS NOT NULL),
+span AS (
+    SELECT lo, hi, (hi - lo) / 45.0 AS w FROM (
+        SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+               CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+        FROM clipped) m)
+""")
+
+
+def _box(value_sql: str, by: str | None) -> str:
+    keys = f"{by}, " if by else ""
+    join = f"ON v.{by} IS NOT DISTINCT FROM q.{by}" if by else "ON TRUE"
+    group = f"GROUP BY q.{by}, q.n, q.q1, q.median, q.q3" if by else "GROUP BY q.n, q.q1, q.median, q.q3"
+    sel_key = f"q.{by}, " if by else ""
+    return _with(f"""
+SELECT {sel_key}q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(CASE WHEN v.v BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) THEN v.v END)
+         AS lower_whisker,
+       max(CASE WHEN v.v BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1) THEN v.v END)
+         AS upper_whisker,
+       count_if(NOT (v.v BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))) AS outliers
+FROM vals v JOIN (
+    SELECT {keys}count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+           quantile_cont(v, 0.75) AS q3
+    FROM vals {'GROUP BY ' + by if by else ''}) q {join}
+{group}
+""", extra=f"vals AS ({value_sql})")
+
+
+REVIEW_SCORE_BOX_BY_BUCKET = _box(
+    "SELECT delay_bucket, CAST(review_score AS DOUBLE) AS v FROM fct_delivery_performance "
+    "WHERE review_score IS NOT NULL", "delay_bucket")
+ORDER_VALUE_BOX = _box(
+    "SELECT CASE WHEN CAST(order_total_value AS DOUBLE) > 1000 THEN 1000.0 "
+    "ELSE CAST(order_total_value AS DOUBLE) END AS v FROM fct_delivery_performance "
+    "WHERE order_total_value IS NOT NULL", None)
+FREIGHT_BOX = _box(
+    "SELECT CASE WHEN avg_freight_value > 150 THEN 150.0 ELSE avg_freight_value END AS v "
+    "FROM fct_delivery_performance WHERE avg_freight_value IS NOT NULL", None)
+
+_CORRELATED = ("delay_days", "total_delivery_days", "estimated_delivery_days", "order_total_value",
+               "avg_freight_value", "n_items", "payment_installments", "is_delayed")
+
+
+def _corr(a: str, b: str) -> str:
+    x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xm, ym = f"CASE WHEN {both} THEN {x} END", f"CASE WHEN {both} THEN {y} END"
+    sd = f"(stddev_samp({xm}) * stddev_samp({ym}))"
+    r = f"CASE WHEN {sd} <> 0 THEN covar_samp({xm}, {ym}) / {sd} END"
+    if a == b:
+        r = f"CASE WHEN ({r}) IS NOT NULL THEN 1.0 END"
+    return f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({r} AS DOUBLE) AS corr FROM fct_delivery_performance"
+
+
+CORRELATION_MATRIX = _with(" UNION ALL ".join(_corr(a, b) for a in _CORRELATED for b in _CORRELATED))
+
+TAIL_QUANTILES = _with(f"""
+SELECT column_name, round(quantile_cont(value, 0.99), 2) AS p99
+FROM ({_long(("order_total_value", "avg_freight_value"))}) t GROUP BY pos, column_name ORDER BY pos
+""")
+

@@ -48,3 +48,27 @@ PAIRS = [
 def test_query_matches_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), path, sql)
+
+PROFILE_PAIRS = [
+    (Q.not_null_violations, X.NOT_NULL_VIOLATIONS),
+    (Q.unique_violations, X.UNIQUE_VIOLATIONS),
+    (Q.accepted_values_violations, X.ACCEPTED_VALUES_VIOLATIONS),
+    (Q.relationship_violations, X.RELATIONSHIP_VIOLATIONS),
+    (Q.run_data_checks, X.RUN_DATA_CHECKS),
+    (Q.null_profile, X.NULL_PROFILE),
+    (Q.describe_numeric, X.DESCRIBE_NUMERIC),
+    (Q.class_balance, X.CLASS_BALANCE),
+    (Q.delay_histogram, X.DELAY_HISTOGRAM),
+    (Q.review_score_box_by_bucket, X.REVIEW_SCORE_BOX_BY_BUCKET),
+    (Q.order_value_box, X.ORDER_VALUE_BOX),
+    (Q.freight_box, X.FREIGHT_BOX),
+    (Q.correlation_matrix, X.CORRELATION_MATRIX),
+    (Q.tail_quantiles, X.TAIL_QUANTILES),
+]
+
+
+@pytest.mark.parametrize("query,sql", PROFILE_PAIRS, ids=[q.__name__ for q, _ in PROFILE_PAIRS])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_check_and_profile_queries_match_sql(spark, request, folder, query, sql):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, path), path, sql)
