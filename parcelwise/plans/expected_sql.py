@@ -541,3 +541,81 @@ SELECT column_name, round(quantile_cont(value, 0.99), 2) AS p99
 FROM ({_long(("order_total_value", "avg_freight_value"))}) t GROUP BY pos, column_name ORDER BY pos
 """)
 
+
+
+# ------------------------------------------------------ training and extracts
+
+TRAINING_FRAME_CTE = """
+training_frame AS (
+    SELECT order_id, estimated_delivery_days, CAST(order_total_value AS DOUBLE) AS order_total_value,
+           avg_freight_value, n_items, payment_installments, purchase_month, purchase_day_of_week,
+           customer_state, primary_seller_state, primary_product_category, payment_type, is_delayed
+    FROM fct_delivery_performance
+    WHERE estimated_delivery_days IS NOT NULL AND order_total_value IS NOT NULL
+      AND avg_freight_value IS NOT NULL AND n_items IS NOT NULL AND payment_installments IS NOT NULL
+      AND purchase_month IS NOT NULL AND purchase_day_of_week IS NOT NULL AND customer_state IS NOT NULL
+      AND primary_seller_state IS NOT NULL AND primary_product_category IS NOT NULL
+      AND payment_type IS NOT NULL AND is_delayed IS NOT NULL)"""
+
+TRAINING_FRAME = _with("SELECT * FROM training_frame", extra=TRAINING_FRAME_CTE)
+
+
+def _even(x: str, digits: int) -> str:
+    scale = float(10**digits)
+    return f"(round_even(CAST({x} AS DOUBLE) * {scale!r}, 0) / {scale!r})"
+
+
+DELIVERY_SNAPSHOT = _with(f"""
+SELECT r.order_id, c.customer_state, {_even('r.delay_days', 2)} AS delay_days, r.is_delayed,
+       r.delay_bucket, r.review_score
+FROM int_order_reviews_joined r LEFT JOIN dim_customers c ON c.customer_id = r.customer_id
+""")
+
+_TITLE_CITY = ("array_to_string(list_transform(range(1, length(seller_city) + 1), "
+               "lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substring(seller_city, i - 1, 1), '\\p{L}') "
+               "THEN upper(substring(seller_city, i, 1)) ELSE lower(substring(seller_city, i, 1)) END), '')")
+
+SELLER_SNAPSHOT = _with(f"""
+SELECT seller_id, seller_state, seller_city, total_orders,
+       {_even('revenue', 2)} AS total_revenue, {_even('avg_price', 2)} AS avg_item_price,
+       CASE WHEN seller_city IS NOT NULL THEN
+         'Vendedor ' || substr(seller_id, 1, 6) || ' (' || {_TITLE_CITY} || ')' END AS seller_name
+FROM (
+    SELECT i.seller_id, s.seller_state, s.seller_city, count(DISTINCT i.order_id) AS total_orders,
+           sum(i.price + i.freight_value) AS revenue, {_money_mean('i.price')} AS avg_price
+    FROM stg_order_items i LEFT JOIN stg_sellers s ON s.seller_id = i.seller_id
+    GROUP BY i.seller_id, s.seller_state, s.seller_city) g
+""")
+
+TRAINING_SNAPSHOT = _with(f"""
+SELECT {_even('estimated_delivery_days', 2)} AS estimated_delivery_days,
+       {_even('order_total_value', 2)} AS order_total_value,
+       {_even('avg_freight_value', 2)} AS avg_freight_value,
+       n_items, payment_installments, purchase_month, purchase_day_of_week, customer_state,
+       primary_seller_state, primary_product_category, payment_type, is_delayed
+FROM training_frame
+""", extra=TRAINING_FRAME_CTE)
+
+BUILD_DASHBOARD_SNAPSHOTS = _with(f"""
+SELECT d.delay_bucket,
+       (SELECT count(DISTINCT order_id) FROM order_headers) AS raw_orders,
+       (SELECT count(*) FROM delivery) AS delivery_rows,
+       (SELECT {_even('CAST(sum(is_delayed) AS DOUBLE) / count(*)', 3)} FROM delivery) AS delay_rate,
+       count(*) AS n,
+       {_even('CAST(sum(review_score) AS DOUBLE) / nullif(count(review_score), 0)', 3)} AS mean_score,
+       {_even('CAST(count_if(review_score <= 2) AS DOUBLE) / nullif(count(review_score), 0)', 3)} AS share_bad
+FROM delivery d GROUP BY d.delay_bucket
+""", extra="""
+delivery AS (
+    SELECT r.order_id, c.customer_state, r.is_delayed, r.delay_bucket, r.review_score
+    FROM int_order_reviews_joined r LEFT JOIN dim_customers c ON c.customer_id = r.customer_id)""")
+
+INGEST_RAW_TABLES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("shoppers", "merchants", "catalog_products", "order_headers", "order_lines",
+              "order_payments", "order_reviews"))
+
+BUILD_MARTS = _with(" UNION ALL ".join(
+    f"SELECT '{t}' AS mart, count(*) AS rows FROM {t}"
+    for t in ("dim_customers", "dim_sellers", "fct_order_items", "fct_seller_performance",
+              "fct_delivery_performance")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -17,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,17 +43,18 @@ def work_dir(spark: SparkSession) -> str:
     the checkpoint folder so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="parcelwise-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelwise-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -80,7 +81,3 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(p)]
     return sorted(n for n in names if n.endswith(suffix))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
