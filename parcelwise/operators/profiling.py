@@ -81,11 +81,12 @@ def histogram(df: DataFrame, column: str, bins: int = 45, lo_clip: float = -15.0
     values = df.select(clip(F.col(column).cast("double"), lo_clip, hi_clip).alias("v")).filter(
         F.col("v").isNotNull())
     span = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-    # Edges are scalar subqueries: one aggregate row, evaluated once.
-    lo = span.select(F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5)
-                     .otherwise(F.col("mn"))).scalar()
-    hi = span.select(F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5)
-                     .otherwise(F.col("mx"))).scalar()
+    # The edges are one scalar subquery over a one-row aggregate, evaluated once.
+    edges = span.select(F.struct(
+        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
+        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
+    )).scalar()
+    lo, hi = edges.getField("lo"), edges.getField("hi")
     w = (hi - lo) / F.lit(float(bins))
     guess = F.floor((F.col("v") - lo) / w).cast("int")
     fixed = (F.when(F.col("v") < lo + guess * w, guess - 1)

@@ -16,10 +16,39 @@ from parcelwise.operators import marts, staging
 from parcelwise.sources import raw as raw_io
 
 
-class OrderData:
-    """Relations derived from the raw tables in ``raw_dir``."""
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and modification times of the files directly in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return ()
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(path)))
+
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+class OrderData:
+    """Relations derived from the raw tables in ``raw_dir``.
+
+    Constructing the plans of all staged relations and marts costs about a
+    second of driver time, so instances are shared per session and folder
+    and rebuilt whenever a raw file's size or modification time changes.
+    """
+
+    _shared: dict[tuple, "OrderData"] = {}
+
+    def __new__(cls, spark: SparkSession, raw_dir: str):
+        key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), _fingerprint(spark, raw_dir))
+        found = cls._shared.get(key)
+        if found is None:
+            found = super().__new__(cls)
+            found._init(spark, raw_dir)
+            cls._shared = {k: v for k, v in cls._shared.items() if k[:2] != key[:2]}
+            cls._shared[key] = found
+        return found
+
+    def _init(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
 
