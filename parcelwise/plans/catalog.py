@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise import schemas as S
 from parcelwise.operators import marts, staging
+from parcelwise.session import work_dir
 from parcelwise.sources import raw as raw_io
 
+# Marts read by many queries; they are materialised once per extract and session.
+SHARED_MARTS = ("fct_delivery_performance", "fct_seller_performance")
+
 
 def _fingerprint(spark: SparkSession, folder: str) -> tuple:
     """Names, sizes and modification times of the files directly in ``folder``."""
@@ -51,6 +55,7 @@ class OrderData:
     def _init(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
+        self._materialized: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return raw_io.with_optional_columns(raw_io.read_table(self.spark, self.raw_dir, name), name)
@@ -70,11 +75,25 @@ class OrderData:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.staged:
             return self.staged[name]
+        if name in SHARED_MARTS:
+            return self.materialized(name)
         return self.relations[name]
 
+    def materialized(self, name: str) -> DataFrame:
+        """A mart with many consumers, computed once and checkpointed to the work folder.
+
+        The checkpoint cuts the lineage back to the raw files, so every later
+        query reads the stored rows instead of re-running the joins, and a
+        lost executor recovers from the checkpoint.
+        """
+        if name not in self._materialized:
+            work_dir(self.spark)
+            self._materialized[name] = self.relations[name].checkpoint(eager=True)
+        return self._materialized[name]
+
     @property
     def fact(self) -> DataFrame:
-        return self.relations["fct_delivery_performance"]
+        return self.materialized("fct_delivery_performance")
 
     @property
     def fact_order_grain(self) -> DataFrame:
@@ -89,7 +108,7 @@ class OrderData:
         """Every relation the declared data checks look at, by name."""
         tables = dict(self.staged)
         for name in S.MARTS:
-            tables[name] = self.relations[name]
+            tables[name] = self[name]
         return tables
 
     @property
