@@ -181,8 +181,17 @@ def stratified_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store_split(OrderData(spark, raw_dir), ModelStore(spark, raw_dir))
 
 
-def training_frame_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return training_frame(OrderData(spark, raw_dir))
+def training_frame_query(spark: SparkSession, raw_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The model input from the delivery fact, or from a fact snapshot file when one is configured."""
+    data = OrderData(spark, raw_dir)
+    if snapshot:
+        from parcelwise.plans.jobs import warehouse_for
+        from parcelwise.sources.marts import read_mart
+
+        fact = read_mart(spark, warehouse_for(spark, raw_dir), "fct_delivery_performance",
+                         schema=data.fact.schema, snapshot=snapshot)
+        return T.training_frame(fact)
+    return training_frame(data)
 
 
 def class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -215,8 +224,13 @@ def fit_boosted_trees_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return evaluate(Candidates(_side(split, "train")).boosted(), _side(split, "test"))
 
 
-def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: int = TREES) -> DataFrame:
-    """Five stratified, shuffled folds of the train side; unweighted fits per fold."""
+def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: int = TREES,
+                        weighted: bool = False) -> DataFrame:
+    """Five stratified, shuffled folds of the train side.
+
+    Fold fits are unweighted by default, as in the original model comparison;
+    ``weighted=True`` applies the balanced class weights of each fold's fit rows.
+    """
     data = OrderData(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
     train = _side(stored_split(data, store), "train")
@@ -227,14 +241,17 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     for name in ("logistic_regression", "gradient_boosting"):
         aucs = []
         for f in range(k):
-            fit_rows = folds.filter(F.col("fold") != f).drop("fold").persist()
+            fit_rows = folds.filter(F.col("fold") != f).drop("fold")
+            if weighted:
+                fit_rows = T.with_weights(fit_rows, T.class_weights(fit_rows))
+            fit_rows = fit_rows.persist()
             held = folds.filter(F.col("fold") == f).drop("fold")
             encoder, _ = T.fit_encoding(fit_rows)
             if name == "logistic_regression":
-                n = fit_rows.count()
-                est = T.logistic_candidate(float(n), weighted=False)
+                n = float(fit_rows.agg(F.sum(T.WEIGHT_COL)).first()[0]) if weighted else float(fit_rows.count())
+                est = T.logistic_candidate(n, weighted=weighted)
             else:
-                est = T.boosted_candidate(trees, weighted=False)
+                est = T.boosted_candidate(trees, weighted=weighted)
             model = T.fit_pipeline(encoder, est, fit_rows)
             scored = T.positive_probability(model, held)
             aucs.append(M.roc_auc(scored, S.LABEL, "score").first()["roc_auc"])

@@ -93,3 +93,14 @@ def test_snapshots_are_gzip_csv_with_header(spark, tmp_path):
         assert parts, name
         with gzip.open(parts[0], "rt") as fh:
             assert fh.readline().strip()
+
+
+def test_training_frame_from_a_fact_snapshot_round_trips(spark, tmp_path):
+    from parcelwise.plans import modeling, queries
+
+    folder = _clean_extract(spark, str(tmp_path / "raw"))
+    snapshot = str(tmp_path / "fact_snapshot")
+    jobs.write_snapshot(queries.fct_delivery_performance(spark, folder), snapshot)
+    from_file = modeling.training_frame_query(spark, folder, snapshot=snapshot).collect()
+    from_mart = modeling.training_frame_query(spark, folder).collect()
+    assert sorted(map(tuple, from_file)) == sorted(map(tuple, from_mart))
