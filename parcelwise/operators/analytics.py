@@ -114,6 +114,22 @@ def delay_rate_by(fact: DataFrame, key: str = "customer_state", min_orders: int
     return ranked.select(key, "delay_rate", "total_orders", "rank").orderBy("rank")
 
 
+def delay_by_origin(fact: DataFrame, key: str = "primary_seller_state", min_orders: int = 20) -> DataFrame:
+    """Rows, delay rate and mean delay (1 decimal, exact) per non-null origin, worst rate first."""
+    micros = _delay_micros()
+    groups = (
+        fact.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("total_orders"), _mean(_late()).alias("delay_rate"),
+             F.sum(micros.cast("decimal(38,0)")).alias("_micros"), F.count(micros).alias("_n"))
+        .filter(F.col("total_orders") >= min_orders)
+    )
+    return groups.select(
+        key, "total_orders", "delay_rate",
+        rounded_ratio(F.col("_micros"), F.col("_n") * F.lit(86_400_000_000), 1).alias("avg_delay_days"),
+    ).orderBy(F.col("delay_rate").desc(), F.col(key).asc())
+
+
 def _measures() -> list[F.Column]:
     late, score = _late(), _score()
     return [

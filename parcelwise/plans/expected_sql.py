@@ -251,6 +251,19 @@ ORDER BY rank
 DELAY_RATE_BY_STATE = _delay_rate_by_state(20, None)
 DELAY_RATE_BY_STATE_TOP10 = _delay_rate_by_state(10, 10)
 
+DELAY_RATE_BY_SELLER_STATE = _with(f"""
+SELECT primary_seller_state, total_orders, delay_rate,
+       {_rounded('micros_sum', 'micros_n * 86400000000', 1)} AS avg_delay_days
+FROM (SELECT primary_seller_state, count(*) AS total_orders, {_mean('is_delayed')} AS delay_rate,
+             sum(CAST(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date)
+                      AS HUGEINT)) AS micros_sum,
+             count(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date))
+               AS micros_n
+      FROM fct_delivery_performance WHERE primary_seller_state IS NOT NULL
+      GROUP BY primary_seller_state HAVING count(*) >= 20) g
+ORDER BY delay_rate DESC, primary_seller_state
+""")
+
 _MEASURES = f"""
        CAST(sum(is_delayed) AS DOUBLE) / CAST(nullif(count(*), 0) AS DOUBLE) AS delay_rate,
        {_mean('review_score')} AS avg_review_score,

@@ -99,10 +99,14 @@ def _side(split: DataFrame, side: str) -> DataFrame:
     return split.filter(F.col("split") == side).drop("split")
 
 
-def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """Held-out accuracy, precision, recall, F1 and exact ROC AUC (one row)."""
-    scored = T.positive_probability(model, test).select(
-        S.LABEL, F.col("prediction").cast("int").alias("prediction"), "score").persist()
+def evaluate(model: PipelineModel, test: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Held-out accuracy, precision, recall, F1 and exact ROC AUC (one row).
+
+    The decision is the model's own class, or ``probability >= threshold`` when given.
+    """
+    scored = T.positive_probability(model, test)
+    decision = F.col("prediction") if threshold is None else (F.col("score") >= threshold)
+    scored = scored.select(S.LABEL, decision.cast("int").alias("prediction"), "score").persist()
     quality = M.classification_metrics(scored, S.LABEL, "prediction")
     auc = M.roc_auc(scored, S.LABEL, "score").select("roc_auc").scalar()
     return quality.select("accuracy", "precision", "recall", "f1", auc.alias("roc_auc"))
@@ -150,9 +154,10 @@ def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) ->
     cands = Candidates(train, trees)
     board = []
     models = {}
-    for name, fit in (("logistic_regression", cands.logistic), ("gradient_boosting", cands.boosted)):
+    for name, fit, cut in (("logistic_regression", cands.logistic, 0.5),
+                           ("gradient_boosting", cands.boosted, None)):
         model = fit()
-        quality = evaluate(model, test).first().asDict()
+        quality = evaluate(model, test, cut).first().asDict()
         record_run(spark, store.runs_path, name, cands.params()[name], quality)
         models[name] = model
         board.append((name, quality))
@@ -215,7 +220,7 @@ def logistic_coefficients(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fit_logistic_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     data = OrderData(spark, raw_dir)
     split = stored_split(data, ModelStore(spark, raw_dir))
-    return evaluate(Candidates(_side(split, "train")).logistic(), _side(split, "test"))
+    return evaluate(Candidates(_side(split, "train")).logistic(), _side(split, "test"), threshold=0.5)
 
 
 def fit_boosted_trees_model(spark: SparkSession, raw_dir: str) -> DataFrame:

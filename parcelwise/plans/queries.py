@@ -115,6 +115,11 @@ def delay_rate_by_state_top10(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.delay_rate_by(_data(spark, raw_dir).fact, "customer_state", min_orders=10, k=10)
 
 
+def delay_rate_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delay rate and mean delay per primary seller state: does lateness start at the origin?"""
+    return A.delay_by_origin(_data(spark, raw_dir).fact, "primary_seller_state", min_orders=20)
+
+
 def bi_measures_by_slice(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.sliced_measures(_data(spark, raw_dir).fact)
 

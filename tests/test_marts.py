@@ -93,8 +93,7 @@ def test_plans_prune_columns_and_push_filters(spark, sf001):
     plan = Q.orders_with_delivery_delay(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "order_headers.parquet" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    fact = Q.delay_impact_on_reviews(spark, sf001)
-    text = fact._jdf.queryExecution().executedPlan().toString()
+    text = Q.late_delivery_review_impact(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # The review scan reads only the columns the answer needs.
     scan = [ln for ln in text.splitlines() if "order_reviews.parquet" in ln]

@@ -31,6 +31,7 @@ PAIRS = [
     (Q.review_by_bucket, X.REVIEW_BY_BUCKET),
     (Q.delay_rate_by_state, X.DELAY_RATE_BY_STATE),
     (Q.delay_rate_by_state_top10, X.DELAY_RATE_BY_STATE_TOP10),
+    (Q.delay_rate_by_seller_state, X.DELAY_RATE_BY_SELLER_STATE),
     (Q.bi_measures_by_slice, X.BI_MEASURES_BY_SLICE),
     (Q.bi_measures_state_bucket, X.BI_MEASURES_STATE_BUCKET),
     (Q.delay_rate_alert, X.DELAY_RATE_ALERT),
