@@ -45,9 +45,25 @@ def parse_wall_clock(c: Column, source_type: DataType | None = None) -> Column:
     return F.when(text.rlike(S.TIME_TEXT_PATTERN), text.try_cast(TimestampNTZType()))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction, as decimal(8,6)
+    return (F.hour(ts).cast("bigint") * 3_600_000_000 + F.minute(ts).cast("bigint") * 60_000_000
+            + (seconds * 1_000_000).cast("bigint"))
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """Exact ``later - earlier`` of two zone-less times in microseconds.
+
+    Computed from calendar days and time of day, so no session time zone (and
+    no daylight-saving jump) enters the difference.
+    """
+    days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("bigint")
+    return days * 86_400_000_000 + _micros_of_day(later) - _micros_of_day(earlier)
+
+
 def days_between(later: Column, earlier: Column) -> Column:
     """Exact difference ``later - earlier`` in fractional days; NULL if a side is."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(_MICROS_PER_DAY)
+    return micros_between(later, earlier) / F.lit(_MICROS_PER_DAY)
 
 
 def weekday_sunday_zero(ts: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelwise import schemas as S
 from parcelwise.functions import bucket_ordinal, month_start, months_between_starts
+from parcelwise.functions.columns import micros_between
 from parcelwise.functions.exact import rounded_ratio, whole_ratio
 
 
@@ -26,8 +27,7 @@ def _late() -> F.Column:
 
 
 def _delay_micros() -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col("order_estimated_delivery_date"),
-                            F.col("order_delivered_customer_date"))
+    return micros_between(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
 
 
 def _mean(c: F.Column) -> F.Column:

@@ -61,3 +61,18 @@ def test_risk_tiers_use_the_unrounded_probability(spark):
     df = spark.createDataFrame([(0.39996,), (0.4,), (0.5,), (0.7,)], "p double")
     got = [r.t for r in df.select(risk_level(F.col("p")).alias("t")).collect()]
     assert got == ["baixo", "medio", "medio", "alto"]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from parcelwise.functions import days_between
+
+    # 2023-03-12 02:30 does not exist in New York; wall-clock arithmetic must not care.
+    rows = [(dt.datetime(2023, 3, 11, 12, 0, 0), dt.datetime(2023, 3, 13, 12, 0, 0, 500000))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(days_between(F.col("b"), F.col("a")).alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == (2 * 86400 + 0.5) / 86400
