@@ -93,3 +93,27 @@ def test_sample_quotas_and_folds(spark):
     for c in (0, 1):
         sizes = Counter(r.fold for r in folds if r.label == c)
         assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_approximate_quantiles_stay_within_their_rank_tolerance(spark, sf001):
+    from parcelwise.plans import queries as Q
+
+    fact = Q.fct_delivery_performance(spark, sf001)
+    values = {c: sorted(float(r[0]) for r in fact.select(c).collect() if r[0] is not None)
+              for c in ("order_total_value", "avg_freight_value")}
+    for row in Q.tail_quantiles_approx(spark, sf001).collect():
+        vals = values[row.column_name]
+        n = len(vals)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == row.p99]
+        # Ranks are whole numbers, so a tolerance below one rank cannot always be met.
+        assert ranks and any(abs(r - 0.99 * n) <= max(0.001 * n, 1) for r in ranks)
+    states = {}
+    for r in fact.select("customer_state", "delay_days").collect():
+        if r.delay_days is not None:
+            states.setdefault(r.customer_state, []).append(r.delay_days)
+    for row in Q.delay_quantiles_by_state_approx(spark, sf001).collect():
+        vals = sorted(states[row.customer_state])
+        assert row.n == len(vals)
+        for q, got in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert any(abs(r - q * len(vals)) <= max(0.01 * len(vals), 1) for r in ranks)
