@@ -632,3 +632,65 @@ BUILD_MARTS = _with(" UNION ALL ".join(
     f"SELECT '{t}' AS mart, count(*) AS rows FROM {t}"
     for t in ("dim_customers", "dim_sellers", "fct_order_items", "fct_seller_performance",
               "fct_delivery_performance")))
+
+
+# ------------------------------------------------------- scoring requests
+
+_DOUBLE_FIELDS = ("estimated_delivery_days", "order_total_value", "avg_freight_value")
+_INT_FIELDS = ("n_items", "payment_installments", "purchase_month", "purchase_day_of_week")
+_TEXT_FIELDS = ("customer_state", "primary_seller_state", "primary_product_category", "payment_type")
+_RANGES = {"purchase_month": (1, 12), "purchase_day_of_week": (0, 6)}
+
+
+def _field_value(f: str) -> str:
+    t = f"json_type(body, '$.{f}')"
+    s = f"json_extract_string(body, '$.{f}')"
+    if f in _TEXT_FIELDS:
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {s} END"
+    if f in _DOUBLE_FIELDS:
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({s} AS DOUBLE) "
+                f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+                f"THEN TRY_CAST({s} AS DOUBLE) END")
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS INTEGER) "
+            f"WHEN {t} = 'DOUBLE' AND TRY_CAST({s} AS DOUBLE) = floor(TRY_CAST({s} AS DOUBLE)) "
+            f"THEN TRY_CAST(TRY_CAST({s} AS DOUBLE) AS INTEGER) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER) END")
+
+
+def _field_error(f: str) -> str:
+    t = f"json_type(body, '$.{f}')"
+    v = f"v_{f}"
+    err = f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN 'missing:{f}' WHEN {v} IS NULL THEN 'type:{f}'"
+    if f in _RANGES:
+        lo, hi = _RANGES[f]
+        err += f" WHEN {v} < {lo} OR {v} > {hi} THEN 'range:{f}'"
+    return err + " END"
+
+
+_FIELDS = _DOUBLE_FIELDS + _INT_FIELDS + _TEXT_FIELDS
+
+_VALIDATED = f"""
+validated AS (
+    SELECT request_id, received_at, errors, len(errors) = 0 AS valid,
+           {", ".join(f"CASE WHEN is_object AND e_{f} IS NULL THEN v_{f} END AS {f}" for f in _FIELDS)}
+    FROM (
+        SELECT *, CASE WHEN is_object THEN list_sort(list_filter([{", ".join(f"e_{f}" for f in _FIELDS)}],
+                                                             lambda x: x IS NOT NULL))
+                       ELSE ['invalid_json'] END AS errors
+        FROM (
+            SELECT *, {", ".join(f"{_field_error(f)} AS e_{f}" for f in _FIELDS)}
+            FROM (
+                SELECT request_id, received_at, body,
+                       coalesce(json_valid(body) AND json_type(body) = 'OBJECT', FALSE) AS is_object,
+                       {", ".join(f"{_field_value(f)} AS v_{f}" for f in _FIELDS)}
+                FROM (SELECT request_id, received_at,
+                             CASE WHEN json_valid(body) THEN body END AS body FROM score_requests) r) a) b) c)"""
+
+VALIDATE_SCORE_REQUESTS = f"""WITH {_VALIDATED}
+SELECT request_id, received_at, valid, errors, {", ".join(_FIELDS)} FROM validated"""
+
+REQUEST_ERROR_COUNTS = f"""WITH {_VALIDATED}
+SELECT error, count(*) AS rows FROM (
+    SELECT DISTINCT request_id, rn, unnest(errors) AS error
+    FROM (SELECT *, row_number() OVER () AS rn FROM validated) v) e
+GROUP BY error ORDER BY rows DESC, error"""

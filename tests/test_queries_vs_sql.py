@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from parcelwise.plans import expected_sql as X
+from parcelwise.plans import jobs as J
+from parcelwise.plans import modeling as M
 from parcelwise.plans import queries as Q
 from tests.duckdb_compare import assert_same_rows
 
@@ -73,3 +75,23 @@ PROFILE_PAIRS = [
 def test_check_and_profile_queries_match_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), path, sql)
+
+
+MODEL_INPUT_PAIRS = [
+    (M.training_frame_query, X.TRAINING_FRAME),
+    (M.validate_score_requests, X.VALIDATE_SCORE_REQUESTS),
+    (M.request_error_counts, X.REQUEST_ERROR_COUNTS),
+    (J.delivery_snapshot, X.DELIVERY_SNAPSHOT),
+    (J.seller_snapshot, X.SELLER_SNAPSHOT),
+    (J.training_snapshot, X.TRAINING_SNAPSHOT),
+    (J.build_dashboard_snapshots, X.BUILD_DASHBOARD_SNAPSHOTS),
+    (J.ingest_raw_tables, X.INGEST_RAW_TABLES),
+    (J.build_marts, X.BUILD_MARTS),
+]
+
+
+@pytest.mark.parametrize("query,sql", MODEL_INPUT_PAIRS, ids=[q.__name__ for q, _ in MODEL_INPUT_PAIRS])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_inputs_and_extracts_match_sql(spark, request, folder, query, sql):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, path), path, sql)
