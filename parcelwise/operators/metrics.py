@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.functions import risk_level
 from parcelwise.operators.ordered import value_prefix_sums
 
 
@@ -98,3 +99,20 @@ def underserved_segments(scored: DataFrame, by: str = "customer_state", min_rows
         (F.lit(ratio) * overall).alias("threshold"),
     )
     return rows.withColumn("flagged", F.col("recall") < F.col("threshold"))
+
+
+def flagged_segments(scored: DataFrame, by: str = "customer_state", min_rows: int = 30,
+                     ratio: float = 0.7, label: str = "is_delayed", prediction: str = "prediction") -> DataFrame:
+    """Only the underserved segments: ``(segment, n, positives, recall, threshold)``."""
+    seg = underserved_segments(scored, by, min_rows, ratio, label, prediction)
+    return seg.filter("flagged").select(by, "n", "positives", "recall", "threshold")
+
+
+def risk_tier_summary(scored: DataFrame, probability: str = "p", cut: float = 0.5) -> DataFrame:
+    """Rows, predicted-late rows and mean probability per risk tier of the unrounded probability."""
+    p = F.col(probability)
+    return scored.groupBy(risk_level(p).alias("risk_level")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(p >= cut).alias("predicted_late"),
+        F.avg(p).alias("mean_probability"),
+    )
