@@ -104,3 +104,16 @@ def test_training_frame_from_a_fact_snapshot_round_trips(spark, tmp_path):
     from_file = modeling.training_frame_query(spark, folder, snapshot=snapshot).collect()
     from_mart = modeling.training_frame_query(spark, folder).collect()
     assert sorted(map(tuple, from_file)) == sorted(map(tuple, from_mart))
+
+
+def test_time_name_rule_is_a_case_sensitive_substring(spark):
+    from parcelwise.sources.raw import coerce_temporal
+
+    df = spark.createDataFrame(
+        [("2024-01-02 03:04:05", "2024-01-02 03:04:05", "2024-01-02 03:04:05", "alice")],
+        "order_purchase_timestamp string, order_approved_at string, Shipping_Date string, updated_by string")
+    out = coerce_temporal(df)
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types == {"order_purchase_timestamp": "timestamp_ntz", "order_approved_at": "string",
+                     "Shipping_Date": "string", "updated_by": "timestamp_ntz"}
+    assert out.first().updated_by is None  # matched by name, but not a time

@@ -122,3 +122,11 @@ def test_scores_reload_and_unseen_categories(spark, tmp_path):
             assert not r.is_delayed_prediction
     encoded = encoder.transform(unseen).select("features").first().features.toArray()
     assert encoded[7:].sum() == 2.0  # only the seller state and payment type are known levels
+
+
+def test_logistic_model_beats_chance_on_the_extract(spark, sf001):
+    from parcelwise.plans import modeling
+
+    quality = modeling.fit_logistic_model(spark, sf001).first()
+    assert quality.roc_auc > 0.6
+    assert 0.0 <= quality.precision <= 1.0 and 0.0 <= quality.recall <= 1.0
