@@ -7,7 +7,7 @@ over a whole column would move every row into one task.  Instead:
 1. aggregate to one row per distinct value (map-side combined, so a value
    repeated a billion times is still one row);
 2. cut the value range into ordered buckets (approximate quantiles of the
-   distinct values, or the top bits of a uniform hash);
+   values, or the top bits of a uniform hash);
 3. total each bucket (a small table: groups x buckets), turn the totals
    into offsets with a window over that small table, and join them back;
 4. finish with a window *within* each bucket.
@@ -21,9 +21,19 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-DEFAULT_BUCKETS = 256
+MIN_BUCKETS = 256
+MAX_BUCKETS = 65_536
+
+
+def bucket_count(spark) -> int:
+    """Ordered buckets to use: twice the shuffle partitions, within [256, 65536].
+
+    The shuffle-partition setting is sized to the cluster and the data, so each
+    bucket stays a fraction of a shuffle partition.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * parts))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
@@ -34,7 +44,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
 
 
 def value_prefix_sums(df: DataFrame, value: str, weights: dict[str, Column], by=(),
-                      buckets: int = DEFAULT_BUCKETS, with_next: bool = False) -> DataFrame:
+                      buckets: int | None = None, with_next: bool = False) -> DataFrame:
     """One row per distinct ``(by..., value)`` with weight sums and their running totals.
 
     For every weight ``w`` the result has ``w`` (sum at this value), ``w_before``
@@ -44,14 +54,14 @@ def value_prefix_sums(df: DataFrame, value: str, weights: dict[str, Column], by=
     """
     by = list(by)
     names = list(weights)
-    distinct = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(*[F.sum(expr.cast("bigint")).alias(n) for n, expr in weights.items()])
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    buckets = buckets or bucket_count(df.sparkSession)
+    present = df.filter(F.col(value).isNotNull())
+    distinct = present.groupBy(*by, value).agg(
+        *[F.sum(expr.cast("bigint")).alias(n) for n, expr in weights.items()])
+    # Cuts from a mergeable quantile sketch of the input rows: each bucket then
+    # spans at most about 1/buckets of the rows, and so of the distinct values.
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = distinct.select(F.col(value).cast("double").alias("_v")).approxQuantile(
+    cuts = present.select(F.col(value).cast("double").alias("_v")).approxQuantile(
         "_v", probs, 1.0 / (2 * buckets)) if buckets > 1 else []
     splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_bk").transform(
@@ -85,7 +95,7 @@ def value_prefix_sums(df: DataFrame, value: str, weights: dict[str, Column], by=
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by=(),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``q x (n - 1)``.
 
     Returns one row per group with ``n`` and one double column per entry of
@@ -115,7 +125,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by=(),
 
 
 def hash_positions(distinct_rows: DataFrame, hash_col: str, count_col: str, by=(),
-                   tiebreak=(), bits: int = 10) -> DataFrame:
+                   tiebreak=(), bits: int | None = None) -> DataFrame:
     """Position of each distinct row in the order ``(hash, tiebreak...)`` within ``by``.
 
     ``distinct_rows`` holds one row per distinct content with its multiplicity
@@ -124,6 +134,7 @@ def hash_positions(distinct_rows: DataFrame, hash_col: str, count_col: str, by=(
     uniform, so no sampling pass is needed.
     """
     by = list(by)
+    bits = bits or (bucket_count(distinct_rows.sparkSession) - 1).bit_length()
     bucket = F.shiftrightunsigned(F.col(hash_col), 64 - bits)
     rows = distinct_rows.withColumn("_bk", bucket)
     totals = rows.groupBy(*by, "_bk").agg(F.sum(count_col).alias("_bt"))

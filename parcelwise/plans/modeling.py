@@ -129,6 +129,10 @@ class Candidates:
     def boosted(self) -> PipelineModel:
         return T.fit_pipeline(self.encoder, T.boosted_candidate(self.trees), self.weighted)
 
+    def release(self) -> None:
+        """Drop the cached training rows once the fits are done."""
+        self.weighted.unpersist()
+
     def params(self) -> dict[str, dict]:
         return {
             "logistic_regression": {"C": 1.0, "penalty": "l2", "max_iter": 1000, "class_weight": "balanced"},
@@ -161,6 +165,7 @@ def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) ->
         record_run(spark, store.runs_path, name, cands.params()[name], quality)
         models[name] = model
         board.append((name, quality))
+    cands.release()
     best = max(range(len(board)), key=lambda i: (board[i][1]["f1"], -i))
     best_name = board[best][0]
     models[best_name].write().overwrite().save(store.model_path)
