@@ -98,3 +98,14 @@ def test_plans_prune_columns_and_push_filters(spark, sf001):
     # The review scan reads only the columns the answer needs.
     scan = [ln for ln in text.splitlines() if "order_reviews.parquet" in ln]
     assert scan and all("review_comment_message" not in ln for ln in scan)
+
+
+def test_no_row_at_a_time_python_in_any_query(spark, sf001):
+    import inspect
+
+    names = [n for n, f in inspect.getmembers(Q, inspect.isfunction)
+             if f.__module__ == Q.__name__ and not n.startswith("_")]
+    assert len(names) >= 49
+    for name in names:
+        plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
