@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.functions import clip
+from parcelwise.functions import clip, round_half_even
 from parcelwise.functions.exact import rounded_ratio
 from parcelwise.operators.ordered import exact_quantiles
 
@@ -169,11 +169,11 @@ def correlation_matrix(df: DataFrame, columns) -> DataFrame:
 
 
 def tail_quantiles(df: DataFrame, columns, q: float = 0.99, digits: int = 2) -> DataFrame:
-    """Exact interpolated ``q`` quantile per column, rounded."""
+    """Exact interpolated ``q`` quantile per column, rounded as NumPy rounds a double."""
     long = _long(df, columns).filter(F.col("value").isNotNull())
     qs = exact_quantiles(long, "value", {"p": q}, by=["column_name"])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return qs.select("column_name", F.round("p", digits).alias("p99")).orderBy(order)
+    return qs.select("column_name", round_half_even(F.col("p"), digits).alias("p99")).orderBy(order)
 
 
 def tail_quantiles_approx(df: DataFrame, columns, q: float = 0.99, accuracy: int = 10_000) -> DataFrame:

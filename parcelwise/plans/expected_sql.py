@@ -550,7 +550,7 @@ def _corr(a: str, b: str) -> str:
 CORRELATION_MATRIX = _with(" UNION ALL ".join(_corr(a, b) for a in _CORRELATED for b in _CORRELATED))
 
 TAIL_QUANTILES = _with(f"""
-SELECT column_name, round(quantile_cont(value, 0.99), 2) AS p99
+SELECT column_name, round_even(quantile_cont(value, 0.99) * 100.0, 0) / 100.0 AS p99
 FROM ({_long(("order_total_value", "avg_freight_value"))}) t GROUP BY pos, column_name ORDER BY pos
 """)
 
