@@ -19,6 +19,7 @@ import hashlib
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -156,12 +157,19 @@ def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) ->
     split = store_split(data, store)
     train, test = _side(split, "train"), _side(split, "test")
     cands = Candidates(train, trees)
+
+    def fit_and_score(candidate):
+        name, fit, cut = candidate
+        model = fit()
+        return name, model, evaluate(model, test, cut).first().asDict()
+
+    candidates = (("logistic_regression", cands.logistic, 0.5), ("gradient_boosting", cands.boosted, None))
+    # The two fits are independent jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = list(pool.map(fit_and_score, candidates))
     board = []
     models = {}
-    for name, fit, cut in (("logistic_regression", cands.logistic, 0.5),
-                           ("gradient_boosting", cands.boosted, None)):
-        model = fit()
-        quality = evaluate(model, test, cut).first().asDict()
+    for name, model, quality in fitted:
         record_run(spark, store.runs_path, name, cands.params()[name], quality)
         models[name] = model
         board.append((name, quality))
@@ -235,11 +243,13 @@ def fit_boosted_trees_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: int = TREES,
-                        weighted: bool = False) -> DataFrame:
-    """Five stratified, shuffled folds of the train side.
+                        weighted: bool = False, parallelism: int = 4) -> DataFrame:
+    """Five stratified, shuffled folds of the train side, AUC mean and population deviation.
 
     Fold fits are unweighted by default, as in the original model comparison;
     ``weighted=True`` applies the balanced class weights of each fold's fit rows.
+    The ten (candidate, fold) fits are independent Spark jobs, submitted from
+    ``parallelism`` threads at once, as Spark's own cross-validator does.
     """
     data = OrderData(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
@@ -247,29 +257,29 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     folds_path = f"{store.base}/folds"
     sampling.fold_assignment(train, S.LABEL, k, SEED).write.mode("overwrite").parquet(folds_path)
     folds = spark.read.parquet(folds_path)
-    results = []
-    for name in ("logistic_regression", "gradient_boosting"):
-        aucs = []
-        for f in range(k):
-            fit_rows = folds.filter(F.col("fold") != f).drop("fold")
-            if weighted:
-                fit_rows = T.with_weights(fit_rows, T.class_weights(fit_rows))
-            fit_rows = fit_rows.persist()
-            held = folds.filter(F.col("fold") == f).drop("fold")
-            encoder, _ = T.fit_encoding(fit_rows)
-            if name == "logistic_regression":
-                n = float(fit_rows.agg(F.sum(T.WEIGHT_COL)).first()[0]) if weighted else float(fit_rows.count())
-                est = T.logistic_candidate(n, weighted=weighted)
-            else:
-                est = T.boosted_candidate(trees, weighted=weighted)
-            model = T.fit_pipeline(encoder, est, fit_rows)
-            scored = T.positive_probability(model, held)
-            aucs.append(M.roc_auc(scored, S.LABEL, "score").first()["roc_auc"])
-            fit_rows.unpersist()
-        results.append((name, aucs))
-    rows = spark.createDataFrame(
-        [(name, f, a) for name, aucs in results for f, a in enumerate(aucs)],
-        "model string, fold int, auc double")
+
+    def fold_auc(task: tuple[str, int]) -> tuple[str, int, float]:
+        name, f = task
+        fit_rows = folds.filter(F.col("fold") != f).drop("fold")
+        if weighted:
+            fit_rows = T.with_weights(fit_rows, T.class_weights(fit_rows))
+        fit_rows = fit_rows.persist()
+        held = folds.filter(F.col("fold") == f).drop("fold")
+        encoder, _ = T.fit_encoding(fit_rows)
+        if name == "logistic_regression":
+            n = float(fit_rows.agg(F.sum(T.WEIGHT_COL)).first()[0]) if weighted else float(fit_rows.count())
+            est = T.logistic_candidate(n, weighted=weighted)
+        else:
+            est = T.boosted_candidate(trees, weighted=weighted)
+        model = T.fit_pipeline(encoder, est, fit_rows)
+        auc = M.roc_auc(T.positive_probability(model, held), S.LABEL, "score").first()["roc_auc"]
+        fit_rows.unpersist()
+        return name, f, auc
+
+    tasks = [(name, f) for name in ("logistic_regression", "gradient_boosting") for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fold_auc, tasks))
+    rows = spark.createDataFrame(results, "model string, fold int, auc double")
     return rows.groupBy("model").agg(F.avg("auc").alias("cv_auc_mean"),
                                      F.stddev_pop("auc").alias("cv_auc_std")).orderBy(
         F.when(F.col("model") == "logistic_regression", 0).otherwise(1))
