@@ -9,6 +9,7 @@ stored table, not a recomputation of the whole lineage.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,6 +216,7 @@ def refresh_all(spark: SparkSession, raw_dir: str, train=None) -> DataFrame:
             step()
             status[name] = "ok"
         except Exception:
+            logging.getLogger(__name__).exception("refresh step %s failed", name)
             status[name] = "failed"
             failed = True
     return spark.createDataFrame([(n, status[n]) for n, _ in steps], "step string, status string")
