@@ -694,3 +694,128 @@ SELECT error, count(*) AS rows FROM (
     SELECT DISTINCT request_id, rn, unnest(errors) AS error
     FROM (SELECT *, row_number() OVER () AS rn FROM validated) v) e
 GROUP BY error ORDER BY rows DESC, error"""
+
+
+# ------------------------------------------------------------------- drift
+
+_TEXT_COLUMNS = _TEXT_FIELDS
+
+
+def _upper_gamma_sql(a: str, y: str) -> str:
+    """Regularised upper incomplete gamma Q(a, y): series below a + 1, continued fraction above."""
+    front = f"exp(-({y}) + ({a}) * ln({y}) - lgamma({a}))"
+    series = (f"greatest(0.0, 1.0 - (SELECT sum(exp(-({y}) + (({a}) + n) * ln({y}) - lgamma(({a}) + n + 1))) "
+              f"FROM range(0, 600) t(n)))")
+    depth = 300
+    fraction = (f"least(1.0, {front} / list_reduce(range({depth}, 0, -1), "
+                f"lambda acc, i: ({y}) + 2 * i - 1 - ({a}) + (-i * (i - ({a}))) / acc, "
+                f"CAST(({y}) + 2 * {depth} + 1 - ({a}) AS DOUBLE)))")
+    return (f"(CASE WHEN ({y}) <= 0 THEN 1.0 WHEN ({y}) < ({a}) + 1 THEN {series} "
+            f"ELSE {fraction} END)")
+
+
+def _ks_sf_sql(lam: str) -> str:
+    small = (f"greatest(0.0, least(1.0, 1.0 - sqrt(2 * pi()) / ({lam}) * (SELECT sum(exp(-((2 * k - 1) ** 2) "
+             f"* pi() ** 2 / (8 * ({lam}) * ({lam})))) FROM range(1, 50) t(k))))")
+    large = (f"greatest(0.0, least(1.0, 2 * (SELECT sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END "
+             f"* exp(-2 * k * k * ({lam}) * ({lam}))) FROM range(1, 101) t(k))))")
+    return f"(CASE WHEN ({lam}) <= 0 THEN 1.0 WHEN ({lam}) < 1.18 THEN {small} ELSE {large} END)"
+
+
+def _drift(base: str, cur: str, columns, numeric) -> str:
+    long_parts = []
+    for i, c in enumerate(columns):
+        num = f"CAST({c} AS DOUBLE)" if c in numeric else "CAST(NULL AS DOUBLE)"
+        for side, src in ((0, "base"), (1, "cur")):
+            long_parts.append(f"SELECT {i} AS pos, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+                              f"{num} AS num, {side} AS side FROM {src} WHERE {c} IS NOT NULL")
+    text = ", ".join(f"'{c}'" for c in columns if c not in numeric) or "''"
+    return f"""
+base AS ({base}),
+cur AS ({cur}),
+long AS ({" UNION ALL ".join(long_parts)}),
+counts AS (
+    SELECT pos, column_name, value, count_if(side = 0) AS c0, count_if(side = 1) AS c1, any_value(num) AS num
+    FROM long GROUP BY pos, column_name, value),
+sizes AS (
+    SELECT pos, column_name, sum(c0) AS n0, sum(c1) AS n1, count(*) AS n_values,
+           count_if(c0 > 0) AS base_values, count_if(c0 = 0 AND c1 > 0) AS unseen
+    FROM counts GROUP BY pos, column_name),
+discrete AS (
+    SELECT c.pos,
+           sqrt(greatest(0.0, 0.5 * sum(CASE WHEN c.c0 > 0 THEN (c.c0 / s.n0) * ln((c.c0 / s.n0)
+                    / ((c.c0 / s.n0 + c.c1 / s.n1) / 2)) ELSE 0.0 END)
+                + 0.5 * sum(CASE WHEN c.c1 > 0 THEN (c.c1 / s.n1) * ln((c.c1 / s.n1)
+                    / ((c.c0 / s.n0 + c.c1 / s.n1) / 2)) ELSE 0.0 END))) AS js,
+           sum(CASE WHEN c.c0 > 0 THEN (c.c1 - s.n1 * (c.c0 / s.n0)) ** 2 / (s.n1 * (c.c0 / s.n0)) END) AS chi2,
+           arg_max(c.c0, c.value) AS x0, arg_max(c.c1, c.value) AS x1
+    FROM counts c JOIN sizes s ON s.pos = c.pos GROUP BY c.pos),
+ordered AS (
+    SELECT pos, num, abs(sum(c0) OVER w / sum(c0) OVER a - sum(c1) OVER w / sum(c1) OVER a) AS gap,
+           lead(num) OVER (PARTITION BY pos ORDER BY num) AS next_num
+    FROM counts WHERE num IS NOT NULL
+    WINDOW w AS (PARTITION BY pos ORDER BY num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           a AS (PARTITION BY pos)),
+continuous AS (
+    SELECT pos, max(gap) AS ks_d, sum(CASE WHEN next_num IS NOT NULL THEN gap * (next_num - num) END) AS w1
+    FROM ordered GROUP BY pos),
+spread AS (SELECT pos, stddev_pop(num) AS sd0 FROM long WHERE side = 0 AND num IS NOT NULL GROUP BY pos),
+stats AS (
+    SELECT s.*, d.js, d.chi2, d.x0, d.x1, k.ks_d, k.w1, p.sd0,
+           CASE WHEN s.n0 > 1000 AND NOT (s.column_name IN ({text}) OR s.n_values <= 5) THEN 'wasserstein'
+                WHEN s.n0 > 1000 THEN 'jensen_shannon'
+                WHEN NOT (s.column_name IN ({text}) OR s.n_values <= 5) THEN 'ks'
+                WHEN s.n_values >= 3 THEN 'chi_square' ELSE 'z_test' END AS method
+    FROM sizes s LEFT JOIN discrete d ON d.pos = s.pos LEFT JOIN continuous k ON k.pos = s.pos
+    LEFT JOIN spread p ON p.pos = s.pos),
+tested AS (
+    SELECT *, CASE
+        WHEN method = 'ks' THEN {_ks_sf_sql('sqrt(n0 * n1 / (n0 + n1)) * ks_d')}
+        WHEN method = 'chi_square' THEN CASE WHEN unseen > 0 THEN 0.0 WHEN base_values - 1 < 1 THEN 1.0
+             ELSE {_upper_gamma_sql('(base_values - 1) / 2.0', 'coalesce(chi2, 0.0) / 2.0')} END
+        WHEN method = 'z_test' THEN {_upper_gamma_sql('0.5', 'z * z / 2.0')} END AS p
+    FROM (SELECT *, CASE WHEN (x0 + x1) / (n0 + n1) * (1 - (x0 + x1) / (n0 + n1)) * (1.0 / n0 + 1.0 / n1) > 0
+                         THEN (x0 / n0 - x1 / n1) / sqrt((x0 + x1) / (n0 + n1) * (1 - (x0 + x1) / (n0 + n1))
+                                                           * (1.0 / n0 + 1.0 / n1))
+                         ELSE 0.0 END AS z
+          FROM stats) z),
+drift AS (
+    SELECT pos, column_name, method,
+           CASE WHEN method = 'wasserstein' THEN coalesce(w1 / greatest(coalesce(sd0, 0.0), 0.001), 0.0)
+                WHEN method = 'jensen_shannon' THEN js ELSE p END AS score,
+           CAST(CASE WHEN method IN ('wasserstein', 'jensen_shannon') THEN 0.1 ELSE 0.05 END AS DOUBLE)
+             AS threshold
+    FROM tested)"""
+
+
+def _drift_select(extra_cols: str = "") -> str:
+    return (f"SELECT column_name, method, score, threshold, "
+            f"CASE WHEN method IN ('wasserstein', 'jensen_shannon') THEN score >= threshold "
+            f"ELSE score < threshold END AS drifted{extra_cols} FROM drift ORDER BY pos")
+
+
+_TRAINING_COLUMNS = _FIELDS[:7] + _TEXT_FIELDS + ("is_delayed",)
+_NUMERIC_COLUMNS = set(_FIELDS[:7]) | {"is_delayed"}
+
+_PERIODS = _drift(
+    "SELECT t.* FROM training_frame t JOIN (SELECT order_id, min(order_purchase_timestamp) AS ts "
+    "FROM stg_orders GROUP BY order_id) o ON o.order_id = t.order_id WHERE o.ts < TIMESTAMP '2023-01-01'",
+    "SELECT t.* FROM training_frame t JOIN (SELECT order_id, min(order_purchase_timestamp) AS ts "
+    "FROM stg_orders GROUP BY order_id) o ON o.order_id = t.order_id WHERE NOT (o.ts < TIMESTAMP '2023-01-01')",
+    _TRAINING_COLUMNS, _NUMERIC_COLUMNS)
+
+DRIFT_BY_PURCHASE_PERIOD = _with(_drift_select(), extra=TRAINING_FRAME_CTE + "," + _PERIODS)
+
+DATASET_DRIFT_BY_PURCHASE_PERIOD = _with(
+    "SELECT count(*) AS n_columns, count_if(drifted) AS n_drifted, count_if(drifted) / count(*) AS share_drifted, "
+    "count_if(drifted) / count(*) >= 0.5 AS dataset_drift FROM (" + _drift_select() + ") d",
+    extra=TRAINING_FRAME_CTE + "," + _PERIODS)
+
+_REQUESTS_VS_HISTORY = _drift(
+    "SELECT * FROM training_frame", "SELECT * FROM validated WHERE valid", _FIELDS[:7] + _TEXT_FIELDS,
+    set(_FIELDS[:7]))
+
+DRIFT_REQUESTS_VS_HISTORY = _with(
+    "SELECT d.*, (SELECT count_if(drifted) / count(*) >= 0.5 FROM (" + _drift_select() + ") v) AS dataset_drift "
+    "FROM (" + _drift_select() + ") d",
+    extra=TRAINING_FRAME_CTE + "," + _VALIDATED + "," + _REQUESTS_VS_HISTORY)

@@ -7,6 +7,7 @@ import pytest
 from parcelwise.plans import expected_sql as X
 from parcelwise.plans import jobs as J
 from parcelwise.plans import modeling as M
+from parcelwise.plans import monitoring as MON
 from parcelwise.plans import queries as Q
 from tests.duckdb_compare import assert_same_rows
 
@@ -95,3 +96,18 @@ MODEL_INPUT_PAIRS = [
 def test_inputs_and_extracts_match_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), path, sql)
+
+
+DRIFT_PAIRS = [
+    (MON.drift_by_purchase_period, X.DRIFT_BY_PURCHASE_PERIOD),
+    (MON.dataset_drift_by_purchase_period, X.DATASET_DRIFT_BY_PURCHASE_PERIOD),
+    (MON.drift_requests_vs_history, X.DRIFT_REQUESTS_VS_HISTORY),
+]
+
+
+@pytest.mark.parametrize("query,sql", DRIFT_PAIRS, ids=[q.__name__ for q, _ in DRIFT_PAIRS])
+@pytest.mark.parametrize("folder", ["sf001", "sf0001"])
+def test_drift_matches_sql(spark, request, folder, query, sql):
+    # sf0.001 has small baselines (p-value tests), sf0.01 large ones (distances).
+    path = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, path), path, sql)
