@@ -819,3 +819,12 @@ DRIFT_REQUESTS_VS_HISTORY = _with(
     "SELECT d.*, (SELECT count_if(drifted) / count(*) >= 0.5 FROM (" + _drift_select() + ") v) AS dataset_drift "
     "FROM (" + _drift_select() + ") d",
     extra=TRAINING_FRAME_CTE + "," + _VALIDATED + "," + _REQUESTS_VS_HISTORY)
+
+# Train-side class sizes do not depend on which rows the split picks: each class keeps
+# n_c - ceil(0.2 n_c) rows.
+CLASS_WEIGHTS = _with("""
+SELECT is_delayed, rows, CAST(sum(rows) OVER () AS DOUBLE) / (count(*) OVER () * rows) AS weight
+FROM (SELECT is_delayed, CAST(count(*) - ceil(0.2 * count(*)) AS BIGINT) AS rows
+      FROM training_frame GROUP BY is_delayed) c
+ORDER BY is_delayed
+""", extra=TRAINING_FRAME_CTE)

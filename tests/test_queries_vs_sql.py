@@ -80,6 +80,7 @@ def test_check_and_profile_queries_match_sql(spark, request, folder, query, sql)
 
 MODEL_INPUT_PAIRS = [
     (M.training_frame_query, X.TRAINING_FRAME),
+    (M.class_weights, X.CLASS_WEIGHTS),
     (M.validate_score_requests, X.VALIDATE_SCORE_REQUESTS),
     (M.request_error_counts, X.REQUEST_ERROR_COUNTS),
     (J.delivery_snapshot, X.DELIVERY_SNAPSHOT),
