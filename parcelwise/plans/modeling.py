@@ -243,7 +243,7 @@ def fit_boosted_trees_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: int = TREES,
-                        weighted: bool = False, parallelism: int = 4) -> DataFrame:
+                        weighted: bool = False, parallelism: int = 10) -> DataFrame:
     """Five stratified, shuffled folds of the train side, AUC mean and population deviation.
 
     Fold fits are unweighted by default, as in the original model comparison;
