@@ -24,6 +24,7 @@ from parcelwise.operators.marts import exact_money_mean
 from parcelwise.plans.catalog import OrderData
 from parcelwise.session import work_dir
 from parcelwise.sources import raw as raw_io
+from parcelwise.sources.versions import new_version
 from parcelwise.sources.warehouse import Warehouse
 
 
@@ -112,8 +113,8 @@ def training_snapshot_frame(data: OrderData) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Gzip-compressed CSV with a header, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("compression", "gzip").csv(path)
+    """Gzip-compressed CSV with a header, into a folder that must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).option("compression", "gzip").csv(path)
 
 
 def _snapshot_dir(spark: SparkSession, raw_dir: str) -> str:
@@ -122,19 +123,19 @@ def _snapshot_dir(spark: SparkSession, raw_dir: str) -> str:
 
 def delivery_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = delivery_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, f"{_snapshot_dir(spark, raw_dir)}/delivery_snapshot")
+    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/delivery_snapshot"))
     return df
 
 
 def seller_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = seller_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, f"{_snapshot_dir(spark, raw_dir)}/seller_snapshot")
+    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/seller_snapshot"))
     return df
 
 
 def training_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = training_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, f"{_snapshot_dir(spark, raw_dir)}/training_snapshot")
+    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/training_snapshot"))
     return df
 
 
@@ -167,9 +168,9 @@ def build_dashboard_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the three snapshots and summarise the delivery snapshot per bucket."""
     data = OrderData(spark, raw_dir)
     folder = _snapshot_dir(spark, raw_dir)
-    write_snapshot(delivery_snapshot_frame(data), f"{folder}/delivery_snapshot")
-    write_snapshot(seller_snapshot_frame(data), f"{folder}/seller_snapshot")
-    write_snapshot(training_snapshot_frame(data), f"{folder}/training_snapshot")
+    write_snapshot(delivery_snapshot_frame(data), new_version(f"{folder}/delivery_snapshot"))
+    write_snapshot(seller_snapshot_frame(data), new_version(f"{folder}/seller_snapshot"))
+    write_snapshot(training_snapshot_frame(data), new_version(f"{folder}/training_snapshot"))
     delivery = delivery_snapshot_frame(data)
     return snapshot_summary(data.raw("order_headers"), delivery)
 

@@ -8,6 +8,9 @@ one sub-folder per raw extract:
 * ``baseline``  the train side with its label, the reference for drift;
 * ``runs``      an append-only log of every candidate's parameters and metrics.
 
+Each write is a new version folder and readers take the newest complete one,
+so retraining never deletes an earlier model or split.
+
 Writing the split and reading it back also cuts the lineage before the
 iterative fits, so a lost executor recomputes from the stored table, not
 from the raw files.
@@ -34,6 +37,7 @@ from parcelwise.operators import training as T
 from parcelwise.plans.catalog import OrderData
 from parcelwise.session import path_exists, work_dir
 from parcelwise.sources.raw import read_table
+from parcelwise.sources.versions import latest_version, new_version
 from parcelwise.streaming import scoring as stream_scoring
 
 SEED = 42
@@ -49,32 +53,28 @@ class ModelStore:
         key = hashlib.md5(os.path.abspath(raw_dir).encode()).hexdigest()[:16]
         self.base = f"{(root or work_dir(spark)).rstrip('/')}/parcelwise-models/{key}"
 
-    @property
-    def split_path(self) -> str:
-        return f"{self.base}/split"
+    def latest(self, name: str, marker: str = "_SUCCESS") -> str | None:
+        """Newest complete version of the artefact ``name`` (split, model, baseline...)."""
+        return latest_version(self.spark, f"{self.base}/{name}", marker)
 
-    @property
-    def model_path(self) -> str:
-        return f"{self.base}/model"
-
-    @property
-    def baseline_path(self) -> str:
-        return f"{self.base}/baseline"
+    def fresh(self, name: str) -> str:
+        """A new version folder for the artefact ``name``."""
+        return new_version(f"{self.base}/{name}")
 
     @property
     def runs_path(self) -> str:
         return f"{self.base}/runs"
 
-    def has_model(self) -> bool:
-        return path_exists(self.spark, f"{self.model_path}/metadata/_SUCCESS")
+    def model_path(self) -> str | None:
+        return self.latest("model", "metadata/_SUCCESS")
 
-    def has_split(self) -> bool:
-        return path_exists(self.spark, f"{self.split_path}/_SUCCESS")
+    def has_model(self) -> bool:
+        return self.model_path() is not None
 
 
-def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+def load_model(path: str | None, spark: SparkSession | None = None) -> PipelineModel:
     """Load a saved pipeline model; a missing model is a clear error."""
-    if spark is not None and not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+    if path is None or (spark is not None and not path_exists(spark, f"{path}/metadata/_SUCCESS")):
         raise FileNotFoundError(f"no saved delay model at {path}; run train_delay_model first")
     return PipelineModel.load(path)
 
@@ -84,15 +84,18 @@ def training_frame(data: OrderData) -> DataFrame:
 
 
 def store_split(data: OrderData, store: ModelStore) -> DataFrame:
-    """Compute, store and read back the stratified split of the training frame."""
+    """Compute, store (as a new version) and read back the stratified split of the training frame."""
     split = sampling.stratified_split(training_frame(data), S.LABEL, TEST_SIZE, SEED)
-    split.write.mode("overwrite").parquet(store.split_path)
-    return data.spark.read.parquet(store.split_path)
+    path = store.fresh("split")
+    split.write.mode("errorifexists").parquet(path)
+    return data.spark.read.parquet(path)
 
 
 def stored_split(data: OrderData, store: ModelStore) -> DataFrame:
-    if store.has_split():
-        return data.spark.read.parquet(store.split_path)
+    """The newest stored split, computing one when none exists."""
+    path = store.latest("split")
+    if path:
+        return data.spark.read.parquet(path)
     return store_split(data, store)
 
 
@@ -176,8 +179,8 @@ def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) ->
     cands.release()
     best = max(range(len(board)), key=lambda i: (board[i][1]["f1"], -i))
     best_name = board[best][0]
-    models[best_name].write().overwrite().save(store.model_path)
-    train.write.mode("overwrite").parquet(store.baseline_path)
+    models[best_name].write().save(store.fresh("model"))
+    train.write.mode("errorifexists").parquet(store.fresh("baseline"))
     rows = [(name, q["accuracy"], q["precision"], q["recall"], q["f1"], q["roc_auc"], i == best)
             for i, (name, q) in enumerate(board)]
     return spark.createDataFrame(
@@ -190,7 +193,7 @@ def saved_model(spark: SparkSession, raw_dir: str) -> PipelineModel:
     store = ModelStore(spark, raw_dir)
     if not store.has_model():
         train_delay_model(spark, raw_dir)
-    return load_model(store.model_path, spark)
+    return load_model(store.model_path(), spark)
 
 
 # ------------------------------------------------------------ named queries
@@ -254,8 +257,8 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     data = OrderData(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
     train = _side(stored_split(data, store), "train")
-    folds_path = f"{store.base}/folds"
-    sampling.fold_assignment(train, S.LABEL, k, SEED).write.mode("overwrite").parquet(folds_path)
+    folds_path = store.fresh("folds")
+    sampling.fold_assignment(train, S.LABEL, k, SEED).write.mode("errorifexists").parquet(folds_path)
     folds = spark.read.parquet(folds_path)
 
     def fold_auc(task: tuple[str, int]) -> tuple[str, int, float]:
@@ -294,7 +297,7 @@ def fairness_by_state(spark: SparkSession, raw_dir: str, min_rows: int = 30) ->
     """Recall and precision per customer state on the test side, flagging underserved states."""
     model = saved_model(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
-    test = _side(spark.read.parquet(store.split_path), "test")
+    test = _side(stored_split(OrderData(spark, raw_dir), store), "test")
     scored = T.positive_probability(model, test).withColumn("prediction", F.col("prediction").cast("int"))
     seg = M.underserved_segments(scored, "customer_state", min_rows, 0.7)
     return seg.select("customer_state", "n", "positives", "recall", "precision", "overall_recall",
@@ -317,7 +320,7 @@ def score_valid_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
     store = ModelStore(spark, raw_dir)
     validated = validate_score_requests(spark, raw_dir)
     validated.filter("NOT valid").select("request_id", "received_at", "errors") \
-        .write.mode("overwrite").parquet(f"{store.base}/batch_rejected")
+        .write.mode("errorifexists").parquet(store.fresh("batch_rejected"))
     return score_features(validated.filter("valid"), model, keep=("request_id", "received_at"))
 
 

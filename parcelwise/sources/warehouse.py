@@ -1,14 +1,16 @@
 """A folder of Parquet tables grouped in namespaces, also visible in the catalog.
 
-Tables are written whole (``overwrite``) and registered as external catalog
-tables ``<namespace>.<table>`` so SQL users can query them by name.  Files
-are never deleted by dropping a catalog entry.
+Each write of a table goes to a new version folder, and the catalog entry
+``<namespace>.<table>`` is re-pointed at it, so readers see the table replaced
+whole while no earlier file is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelwise.sources.versions import latest_version, new_version
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -27,8 +29,8 @@ class Warehouse:
              partition_by: list[str] | None = None) -> str:
         """Replace ``namespace.table`` with ``df`` and register it in the catalog."""
         self.create_namespace(namespace)
-        target = self.path(namespace, table)
-        writer = df.write.mode("overwrite").format(fmt)
+        target = new_version(self.path(namespace, table))
+        writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
@@ -39,4 +41,8 @@ class Warehouse:
         return target
 
     def load(self, namespace: str, table: str, fmt: str = "parquet") -> DataFrame:
-        return self.spark.read.format(fmt).load(self.path(namespace, table))
+        """The newest version of ``namespace.table``."""
+        path = latest_version(self.spark, self.path(namespace, table))
+        if path is None:
+            raise FileNotFoundError(f"table {namespace}.{table} has not been written")
+        return self.spark.read.format(fmt).load(path)

@@ -89,7 +89,7 @@ def test_snapshots_are_gzip_csv_with_header(spark, tmp_path):
     assert sellers["s2"] == "Vendedor s2 (Belo Horizonte)"
     root = Path(jobs.warehouse_for(spark, folder).root.removeprefix("file:")) / "snapshots"
     for name in ("delivery_snapshot", "seller_snapshot", "training_snapshot"):
-        parts = sorted((root / name).glob("*.csv.gz"))
+        parts = sorted((root / name).rglob("*.csv.gz"))
         assert parts, name
         with gzip.open(parts[0], "rt") as fh:
             assert fh.readline().strip()
