@@ -169,16 +169,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_
     return ToxicityModel(scores, rate, cut + math.log(math.log(2)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every whole text.
 
-    Returns one row per row of ``docs``: the id, ``score`` (0 to 1: probability
+    Returns one row per row of ``docs``: the id, the columns named in ``keep``, ``score`` (0 to 1: probability
     that a clean text of this length holds no such passage) and ``passages``, the
     segments of the text that are significant on their own, as character offsets
     (end exclusive) with their scores.  Null texts, and texts without a toxic
     token, score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    head = docs.select(id_col, *keep).schema
+    names = [*head.names, "score", "passages"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, scanner = shared.value, Scanner(shared.value)
@@ -188,7 +191,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
         for batch in batches:
             scores, passages = [], []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(batch.num_columns - 1).to_pylist():
                 tokens, found = scanner.scan(text)
                 scores.append(clean(tokens, max(found)[0]) if found else 0.0)
                 marked = [s for s in found if clean(tokens, s[0]) >= 0.5]
@@ -196,9 +199,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                 at = [m.span() for m in TOKEN.finditer(text)] if marked else []
                 passages.append([{"start": at[min(a, len(at) - 1)][0], "end": at[min(b, len(at) - 1)][1], "score": s}
                                  for s, a, b in marked])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(
                 passages, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))],
-                [id_col, "score", "passages"])
+                names)
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(
-        run, f"`{id_col}` bigint, score double, passages array<struct<start: int, end: int, score: double>>")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in head)
+    return docs.select(*head.names, F.col(text_col).cast("string").alias("_text")).mapInArrow(
+        run, f"{schema}, score double, passages array<struct<start: int, end: int, score: double>>")
