@@ -56,7 +56,8 @@ def _parse(doc: Column, name: str) -> tuple[Column, Column]:
                   .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
     else:
         exact = F.try_variant_get(value, "$", "decimal(38,10)")
-        whole = F.when(_is_number(kind) & (exact == F.floor(exact)), exact.try_cast("int"))
+        # The digits decide: a cast to a fixed scale would cut a small fraction off.
+        whole = F.when(_is_number(kind) & text.rlike(r"^-?[0-9]+(\.0*)?$"), exact.try_cast("int"))
         from_double = F.try_variant_get(value, "$", "double")
         whole_double = F.when((kind.isin("DOUBLE", "FLOAT")) & (from_double == F.floor(from_double)),
                               from_double.try_cast("int"))
@@ -73,8 +74,13 @@ def _parse(doc: Column, name: str) -> tuple[Column, Column]:
 
 def validate_requests(requests: DataFrame, body: str = "body", keep=("request_id", "received_at")) -> DataFrame:
     """One row per request: ``valid``, sorted ``errors`` and the eleven typed features."""
-    doc = F.try_parse_json(F.col(body))
-    parsed = requests.select(*keep, doc.alias("_doc"))
+    # The parser stops after the first value.  A body with anything behind it can't be
+    # valid both as the item of an array and as the field of an object.
+    item = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    doc = F.when(field.isNotNull(), F.try_variant_get(item, "$[0]", "variant"))
+    # A generator keeps later filters above it, so that each body is parsed once.
+    parsed = requests.select(*keep, F.inline(F.array(F.struct(doc.alias("_doc")))))
     is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
     values, errors = {}, []
     for name in S.FEATURES:

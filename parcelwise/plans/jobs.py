@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,14 @@ from parcelwise.operators import quality as V
 from parcelwise.operators import training as T
 from parcelwise.operators.marts import exact_money_mean
 from parcelwise.plans.catalog import OrderData
-from parcelwise.session import work_dir
+from parcelwise.session import qualified, work_dir
 from parcelwise.sources import raw as raw_io
 from parcelwise.sources.versions import new_version
 from parcelwise.sources.warehouse import Warehouse
 
 
 def warehouse_for(spark: SparkSession, raw_dir: str) -> Warehouse:
-    key = hashlib.md5(os.path.abspath(raw_dir).encode()).hexdigest()[:16]
+    key = hashlib.md5(qualified(spark, raw_dir).encode()).hexdigest()[:16]
     return Warehouse(spark, f"{work_dir(spark)}/parcelwise-warehouse/{key}")
 
 
@@ -113,8 +112,12 @@ def training_snapshot_frame(data: OrderData) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Gzip-compressed CSV with a header, into a folder that must not exist yet."""
-    df.write.mode("errorifexists").option("header", True).option("compression", "gzip").csv(path)
+    """Gzip-compressed CSV with a header, into a folder that must not exist yet.
+
+    White space at the ends of a text is kept, and quotes are doubled as the reader expects.
+    """
+    df.write.mode("errorifexists").options(header=True, compression="gzip", escape='"', ignoreLeadingWhiteSpace=False,
+                                           ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def _snapshot_dir(spark: SparkSession, raw_dir: str) -> str:

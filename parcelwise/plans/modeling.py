@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,7 +34,7 @@ from parcelwise.operators import sampling
 from parcelwise.operators.scoring import score_features
 from parcelwise.operators import training as T
 from parcelwise.plans.catalog import OrderData
-from parcelwise.session import path_exists, work_dir
+from parcelwise.session import is_folder, path_exists, qualified, work_dir
 from parcelwise.sources.raw import read_table
 from parcelwise.sources.versions import latest_version, new_version
 from parcelwise.streaming import scoring as stream_scoring
@@ -50,7 +49,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
         self.spark = spark
-        key = hashlib.md5(os.path.abspath(raw_dir).encode()).hexdigest()[:16]
+        key = hashlib.md5(qualified(spark, raw_dir).encode()).hexdigest()[:16]
         self.base = f"{(root or work_dir(spark)).rstrip('/')}/parcelwise-models/{key}"
 
     def latest(self, name: str, marker: str = "_SUCCESS") -> str | None:
@@ -329,9 +328,13 @@ def score_request_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     model = saved_model(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
     schema = read_table(spark, raw_dir, S.SCORE_REQUESTS).schema
-    stream = stream_scoring.request_stream(spark, raw_dir, schema, f"{S.SCORE_REQUESTS}.parquet")
-    paths = stream_scoring.StreamPaths(scored=f"{store.base}/stream/scored",
-                                       rejected=f"{store.base}/stream/rejected",
-                                       checkpoints=f"{store.base}/stream/checkpoints")
+    table = f"{S.SCORE_REQUESTS}.parquet"
+    if is_folder(spark, f"{raw_dir.rstrip('/')}/{table}"):
+        stream = stream_scoring.request_stream(spark, f"{raw_dir.rstrip('/')}/{table}", schema)
+    else:
+        stream = stream_scoring.request_stream(spark, raw_dir, schema, table)
+    # A new model scores from the first request on, so its results and progress are its own.
+    base = f"{store.base}/stream/{store.model_path().rsplit('/', 1)[-1]}"
+    paths = stream_scoring.StreamPaths(f"{base}/scored", f"{base}/rejected", f"{base}/checkpoints")
     stream_scoring.run_until_caught_up(stream, model, paths)
     return spark.read.parquet(paths.scored)

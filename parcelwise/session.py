@@ -71,6 +71,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from every working folder that can name it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through the Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the files directly in ``folder`` ending in ``suffix``, sorted."""
     jvm = spark.sparkContext._jvm

@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 
 def new_version(base: str) -> str:
     """A fresh, lexically increasing version folder below ``base``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base.rstrip('/')}/v{stamp}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, nanos = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{base.rstrip('/')}/v{stamp}{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:

@@ -117,3 +117,23 @@ def test_time_name_rule_is_a_case_sensitive_substring(spark):
     assert types == {"order_purchase_timestamp": "timestamp_ntz", "order_approved_at": "string",
                      "Shipping_Date": "string", "updated_by": "timestamp_ntz"}
     assert out.first().updated_by is None  # matched by name, but not a time
+
+
+def test_snapshot_keeps_white_space_and_quotes(spark, tmp_path):
+    from parcelwise.sources.marts import read_snapshot
+
+    rows = [("a", "Recife\t", 1), ("b", ' the "big", one ', 2), ("c", None, 3)]
+    df = spark.createDataFrame(rows, "id string, city string, n int")
+    jobs.write_snapshot(df, f"{tmp_path}/snapshot")
+    assert sorted(map(tuple, read_snapshot(spark, f"{tmp_path}/snapshot", df.schema).collect())) == rows
+
+
+def test_request_stream_reads_a_table_of_several_files(spark, tmp_path):
+    from parcelwise.streaming.scoring import request_stream
+
+    df = spark.range(40).repartition(4)
+    df.write.parquet(f"{tmp_path}/score_requests.parquet")
+    query = (request_stream(spark, f"{tmp_path}/score_requests.parquet", df.schema).writeStream.format("parquet")
+             .option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start(f"{tmp_path}/out"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 40
