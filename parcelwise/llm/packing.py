@@ -13,8 +13,8 @@ time, so packing needs no shuffle and a repeated task packs alike.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
@@ -23,43 +23,32 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-_ODD_SPACE = re.compile(r" \s| $")
+# How byte-level tokenizers split text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids as little-endian 32-bit bytes, from a byte-level tokenizer file.
+class ByteEncoder:
+    """Token ids as little-endian 32-bit bytes, by the vocabulary of a byte-level tokenizer file.
 
-    Byte-level tokenizers never join text across a space that stands before a
-    character other than white space, so the ids of a text are those of its
-    words, each with its space, in a row.  Words repeat, so most are looked up.
-    Texts with other white space after a space are encoded whole.
+    The vocabulary lists tokens in the order in which they were merged, which is
+    all that a faster encoder needs to give the same ids.  Names of special tokens
+    in a text are ordinary text.
     """
 
     def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
-        split = [t.split(" ") for t in texts]
-        for i in whole:
-            split[i] = []
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*(words[1:] for words in split)) - self.known.keys())
-        self.known.update(zip(new, self._encode([" " + word for word in new])))
-        first = self._encode([words[0] if words else texts[i] for i, words in enumerate(split)])
-        look = self.known.__getitem__
-        return [head + b"".join(map(look, words[1:])) for head, words in zip(first, split)]
+        import tiktoken
+
+        settings = json.loads(model)
+        # Bytes that are no visible character are written as characters from U+0100 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [b for b in range(256) if b not in visible]
+        byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        special = {t["content"] for t in settings["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 class _Pool:
@@ -136,7 +125,7 @@ def _packed(model, tiers: list[int], end_id: int, group_tokens: int, step_tokens
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(model.value)
+        encoder = ByteEncoder(model.value)
         sequence = step = TaskContext.get().partitionId() << 36
         docs: list[tuple] = []  # id, token ids not yet placed, their start, all tokens
         held = 0
@@ -162,12 +151,10 @@ def _packed(model, tiers: list[int], end_id: int, group_tokens: int, step_tokens
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                for key, ids in zip(part.column(0).to_pylist(), encoded):
-                    docs.append((key, ids + end, 0, len(ids) // 4 + 1))
-                    held += len(ids) // 4 + 1
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encoder.encode(text or "") + end
+                docs.append((key, ids, 0, len(ids) // 4))
+                held += len(ids) // 4
                 if held >= group_tokens:
                     yield flush(False)
                     held = sum(len(d[1]) // 4 for d in docs)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from parcelwise.llm.mixing import mixed_documents, plan_mix
-from parcelwise.llm.packing import WordEncoder, pack, pack_documents
+from parcelwise.llm.packing import ByteEncoder, pack, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +27,12 @@ TEXTS = ["", " ", "one", " lead", "trail ", "two  spaces", "tab\tand \nline", "d
          "<|endoftext|> a <|endoftext|>", "x" * 3000, "emoji 🎉🎉 12 345,6 !!", "a\n\n b", "\x1c \x1c a"]
 
 
-def test_word_by_word_ids_equal_those_of_the_whole_text(tokenizer):
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
     rng = random.Random(2)
     texts = TEXTS + ["".join(rng.choice("ab'1. \n\té!") for _ in range(rng.randrange(40))) for _ in range(3000)]
-    got = WordEncoder(tokenizer.to_str()).encode(texts)
-    for text, ids in zip(texts, got):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    encoder = ByteEncoder(tokenizer.to_str())
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_pack_places_every_token_once_and_fills_sequences():
