@@ -131,16 +131,23 @@ def compare_with_spliced(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     band = lexicon(docs, text_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    known = docs.select(F.col(id_col).alias("id"), text.alias("text"), fingerprint(text, band).alias("fingerprint"))
+    every = docs.select(F.col(id_col).alias("id"), text.alias("text"), fingerprint(text, band).alias("fingerprint"))
+    # Both sides of the join below are this one relation, so Spark shuffles the texts once.
+    known = every.where("id is not null")
     pairs = following(docs, id_col)
-    previous = known.join(pairs.select(F.col("id").alias("own"), F.col("next_id").alias("id")), "id").select(
-        F.col("own").alias("id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
+    # Of the next document only as much travels as the longest text of this id can take over.
+    needed = (docs.groupBy(F.col(id_col).alias("own")).agg(F.max(F.floor(F.length(text) / 2)).cast("int").alias("needed")))
+    wanted = pairs.withColumnRenamed("id", "own").join(needed, "own").select("own", F.col("next_id").alias("id"), "needed").checkpoint()
+    previous = known.join(wanted, "id").select(
+        F.col("own").alias("id"), F.substring("text", F.lit(1), F.col("needed")).alias("next_text"),
+        F.col("fingerprint").alias("next_fingerprint"))
     if docs.where(F.col(id_col).isNotNull()).count() > pairs.count():
         previous = previous.groupBy("id").agg(F.min(F.struct("next_text", "next_fingerprint")).alias("n")).select("id", "n.*")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    return (known.join(previous, "id", "left").select(
+    alone = every.where("id is null").withColumns({"next_text": F.lit(""), "next_fingerprint": F.lit(None).cast("string")})
+    return (known.join(previous, "id", "left").union(alone).select(
                 F.col("id").alias(id_col), F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "fingerprint",
                 F.coalesce("next_fingerprint", F.lit("." * DIGITS * 2 * SUBSETS)).alias("next_fingerprint"))
             .withColumn("edited_fingerprint", fingerprint(F.col("edited"), band)))
