@@ -70,7 +70,7 @@ def test_validation_rules(spark):
     assert got[1].customer_state is None and got[1].primary_seller_state == GOOD["primary_seller_state"]
     counts = {r.error: r.rows for r in error_counts(validate_requests(_requests(spark, [b for b, _ in CASES])))
               .collect()}
-    assert counts["invalid_json"] == 3
+    assert counts["invalid_json"] == sum(errors == ["invalid_json"] for _, errors in CASES)
 
 
 def test_stream_equals_batch_and_restarts_without_repeats(spark, tmp_path):
