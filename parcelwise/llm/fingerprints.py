@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.session import work_dir
 
-# Terms are told apart by hash class.  The lexicon is one byte per class, so its size is fixed.
+# Terms are told apart by hash class.  The lexicon is one bit per class, so its size is fixed.
 CLASSES = 1 << 20
 # The band: document frequencies from 0.1% to 4% (idf 3.2 to 6.9).
 LOWEST_SHARE, HIGHEST_SHARE = 0.001, 0.04
@@ -40,35 +40,38 @@ def _class(term: Column) -> Column:
     return F.pmod(term, F.lit(CLASSES)).cast("int")
 
 
-def lexicon(docs: DataFrame, text_col: str = "text") -> bytes:
-    """One byte per hash class: 1 if its document frequency lies within the band.
+def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
+    """One bit per hash class, 64 to a number: 1 if its document frequency lies within the band.
 
     Frequencies cover all documents.  In a corpus too small for the lower end of
-    the band, a term must occur in two documents.
+    the band, a term must occur in two documents.  The numbers are one array, a
+    scalar subquery over a stored row, so plans name it instead of spelling it out.
+    Add it to a table as a column before passing it to ``fingerprint``.
     """
+    work_dir(docs.sparkSession)
     counted = docs.select(F.array_distinct(F.transform(_terms(F.col(text_col)), _class)).alias("classes"))
     total = docs.count()
     low, high = max(2, LOWEST_SHARE * total), max(2, HIGHEST_SHARE * total)
-    # 64 classes per row: the driver receives CLASSES / 64 rows at most.
-    words = (counted.select(F.explode("classes").alias("term")).groupBy("term").count()
+    found = (counted.select(F.explode("classes").alias("term")).groupBy("term").count()
              .where(F.col("count").between(low, high))
-             .groupBy(F.shiftright("term", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, term & 63)")).alias("bits")).collect())
-    band = bytearray(CLASSES)
-    for word, bits in words:
-        for i in range(64):
-            if bits >> i & 1:
-                band[64 * word + i] = 1
-    return bytes(band)
+             .select(F.shiftright("term", 6).cast("bigint").alias("word"), F.expr("shiftleft(1L, term & 63)").alias("bit")))
+    blank = docs.sparkSession.range(CLASSES // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bit"))
+    words = found.union(blank).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    # One row of CLASSES / 64 numbers, whatever the size of the corpus.
+    ordered = F.array_sort(F.collect_list(F.struct("word", "bits")))
+    return words.agg(F.transform(ordered, lambda w: w["bits"]).alias("band")).checkpoint().scalar()
 
 
-def fingerprint(text: Column, band: bytes) -> Column:
-    """The fingerprint of a text as a string of ``2 * SUBSETS`` hashes.
+def fingerprint(text: Column, band: Column) -> Column:
+    """The fingerprint of a text under the lexicon in column ``band``, as a string of ``2 * SUBSETS`` hashes.
 
     Equal texts have equal fingerprints.  Null, empty and term-free texts have
     only dots.
     """
-    inside = F.filter(_terms(text), lambda t: F.substring(F.lit(band), _class(t) + 1, F.lit(1)) == F.lit(b"\x01"))
+    def known(bits: Column, term: Column) -> Column:
+        return F.getbit(F.get(bits, F.shiftright(_class(term), 6)), F.pmod(term, F.lit(64)).cast("int")) == 1
+
+    inside = _bound(band, lambda bits: F.filter(_terms(text), lambda t: known(bits, t)))
 
     def hashes(terms: Column) -> Column:
         # Eight groups first, so that each subset only looks through an eighth of the terms.
@@ -131,7 +134,8 @@ def compare_with_spliced(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     band = lexicon(docs, text_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    every = docs.select(F.col(id_col).alias("id"), text.alias("text"), fingerprint(text, band).alias("fingerprint"))
+    every = (docs.select(F.col(id_col).alias("id"), text.alias("text"), band.alias("band"))
+             .select("id", "text", fingerprint(F.col("text"), F.col("band")).alias("fingerprint")))
     # Both sides of the join below are this one relation, so Spark shuffles the texts once.
     known = every.where("id is not null")
     pairs = following(docs, id_col)
@@ -150,4 +154,4 @@ def compare_with_spliced(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return (known.join(previous, "id", "left").union(alone).select(
                 F.col("id").alias(id_col), F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "fingerprint",
                 F.coalesce("next_fingerprint", F.lit("." * DIGITS * 2 * SUBSETS)).alias("next_fingerprint"))
-            .withColumn("edited_fingerprint", fingerprint(F.col("edited"), band)))
+            .withColumn("band", band).withColumn("edited_fingerprint", fingerprint(F.col("edited"), F.col("band"))).drop("band"))

@@ -37,5 +37,5 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.edited) for r in compare_with_spliced(docs).collect()}
     assert got == {(1, "a "), (None, "a "), (2, "")}
     assert compare_with_spliced(docs.limit(0)).count() == 0
-    plain = docs.select(fingerprint(F.col("text"), lexicon(docs)).alias("f"))
+    plain = docs.withColumn("band", lexicon(docs)).select(fingerprint(F.col("text"), F.col("band")).alias("f"))
     assert "Python" not in plain._jdf.queryExecution().toString()
