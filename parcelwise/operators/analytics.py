@@ -245,21 +245,20 @@ def top_sellers_by_state(sellers: DataFrame, n: int = 5) -> DataFrame:
 def cohort_ltv(fact: DataFrame, customer_key: str = "customer_id") -> DataFrame:
     """Monthly cohorts by first purchase: active keys, revenue and running revenue.
 
-    The first purchase per key is an aggregate joined back (a very active key
-    is split by the skew-join rule instead of filling one window task).
-    Running sums are per cohort, over at most a few dozen months.
+    Purchases are first summed per key and month, so even a very active key has
+    only a few dozen rows when its first month is looked up.  Running sums are
+    per cohort, over as many months.  Rows without a key drop out.
     """
-    rows = fact.select(F.col(customer_key).alias("_key"), "order_purchase_timestamp",
-                       "order_total_value")
-    first = rows.groupBy("_key").agg(
-        month_start(F.min("order_purchase_timestamp")).alias("cohort_month"))
+    rows = fact.select(F.col(customer_key).alias("_key"), "order_total_value",
+                       month_start(F.col("order_purchase_timestamp")).alias("order_month"))
+    per_key = rows.filter("_key IS NOT NULL").groupBy("_key", "order_month").agg(
+        F.sum("order_total_value").alias("_revenue"))
     monthly = (
-        rows.join(first, "_key", "inner")
-        .withColumn("order_month", month_start(F.col("order_purchase_timestamp")))
+        per_key.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("_key")))
         .groupBy("cohort_month", "order_month")
         .agg(
-            F.countDistinct("_key").alias("active_customers"),
-            F.sum("order_total_value").cast("decimal(38,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("_revenue").cast("decimal(38,2)").alias("revenue"),
         )
         .withColumn("month_number", months_between_starts(F.col("order_month"), F.col("cohort_month")))
     )

@@ -124,7 +124,10 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
                  large_baseline: int = LARGE_BASELINE, max_discrete: int = MAX_DISCRETE_VALUES,
                  distance_threshold: float = DISTANCE_THRESHOLD, p_threshold: float = P_THRESHOLD,
                  ) -> DataFrame:
-    """``(column_name, method, score, threshold, drifted)`` per shared column, in baseline order."""
+    """``(column_name, method, score, threshold, drifted)`` per shared column, in baseline order.
+
+    Where a side has no values of a column, the score is NULL and the column has not drifted.
+    """
     if columns is None:
         columns = [c for c in baseline.columns if c in set(current.columns)]
     columns = list(columns)
@@ -142,15 +145,15 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
 
     # Discrete statistics from the per-value counts.
     shared = counts.join(sizes, "column_name")
-    p = F.col("c0") / F.col("n0")
-    q = F.col("c1") / F.col("n1")
+    p = F.try_divide("c0", "n0")
+    q = F.try_divide("c1", "n1")
     m = (p + q) / 2
     expected = F.col("n1") * p
     # The z-test compares the share of one value (the largest) between the sides.
     top = F.max(F.struct("value", "c0", "c1"))
     discrete = shared.groupBy("column_name").agg(
         F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.sum(_kl_term(p, m)) + 0.5 * F.sum(_kl_term(q, m)))).alias("js"),
-        F.sum(F.when(F.col("c0") > 0, (F.col("c1") - expected) ** 2 / expected)).alias("chi2"),
+        F.sum(F.when(F.col("c0") > 0, F.try_divide((F.col("c1") - expected) ** 2, expected))).alias("chi2"),
         top.alias("_top"),
     ).select("column_name", "js", "chi2", F.col("_top.c0").alias("x0"), F.col("_top.c1").alias("x1"))
 
@@ -158,8 +161,8 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
     numeric = counts.filter(F.col("num").isNotNull()).select("column_name", "num", "c0", "c1")
     ranks = value_prefix_sums(numeric, "num", {"a": F.col("c0"), "b": F.col("c1")}, by=["column_name"],
                               with_next=True)
-    fa = (F.col("a_before") + F.col("a")) / F.col("a_total")
-    fb = (F.col("b_before") + F.col("b")) / F.col("b_total")
+    fa = F.try_divide(F.col("a_before") + F.col("a"), F.col("a_total"))
+    fb = F.try_divide(F.col("b_before") + F.col("b"), F.col("b_total"))
     gap = F.abs(fa - fb)
     continuous = ranks.groupBy("column_name").agg(
         F.max(gap).alias("ks_d"),
@@ -180,8 +183,8 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
               .otherwise(F.lit("z_test")))
     n0, n1 = F.col("n0"), F.col("n1")
     pooled = (F.col("x0") + F.col("x1")) / (n0 + n1)
-    z_den = F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
-    z = F.when(z_den > 0, (F.col("x0") / n0 - F.col("x1") / n1) / z_den).otherwise(F.lit(0.0))
+    z_den = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n0) + F.try_divide(F.lit(1), n1)))
+    z = F.when(z_den > 0, (F.try_divide("x0", n0) - F.try_divide("x1", n1)) / z_den).otherwise(F.lit(0.0))
     ks_lambda = F.sqrt(n0 * n1 / (n0 + n1)) * F.col("ks_d")
     chi2 = F.when(F.col("unseen") > 0, F.lit(float("inf"))).otherwise(F.coalesce("chi2", F.lit(0.0)))
     stat = (F.when(method == "ks", ks_lambda).when(method == "chi_square", chi2)
@@ -194,9 +197,11 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
     score = (F.when(F.col("method") == "wasserstein", F.coalesce(w_score, F.lit(0.0)))
              .when(F.col("method") == "jensen_shannon", F.col("js"))
              .otherwise(F.col("_p")))
+    both = (F.col("n0") > 0) & (F.col("n1") > 0)
+    score = F.when(both, score)
     distance = F.col("method").isin("wasserstein", "jensen_shannon")
     threshold = F.when(distance, F.lit(distance_threshold)).otherwise(F.lit(p_threshold))
-    drifted = F.when(distance, score >= threshold).otherwise(score < threshold)
+    drifted = both & F.when(distance, score >= threshold).otherwise(score < threshold)
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return tested.select("column_name", "method", score.alias("score"), threshold.alias("threshold"),
                          drifted.alias("drifted"), order.alias("_pos")).orderBy("_pos").drop("_pos")
@@ -208,9 +213,10 @@ def _kl_term(a, m):
 
 
 def dataset_drift(columns: DataFrame, share: float = 0.5) -> DataFrame:
-    """One verdict: drifted when at least ``share`` of the columns drifted."""
+    """One verdict: drifted when at least ``share`` of the columns drifted; not without columns."""
     return columns.agg(
         F.count(F.lit(1)).alias("n_columns"),
         F.count_if("drifted").alias("n_drifted"),
-    ).select("n_columns", "n_drifted", (F.col("n_drifted") / F.col("n_columns")).alias("share_drifted"),
-             (F.col("n_drifted") / F.col("n_columns") >= share).alias("dataset_drift"))
+    ).withColumn("share_drifted", F.try_divide("n_drifted", "n_columns")).select(
+        "n_columns", "n_drifted", "share_drifted",
+        F.coalesce(F.col("share_drifted") >= share, F.lit(False)).alias("dataset_drift"))

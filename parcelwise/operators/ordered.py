@@ -63,7 +63,8 @@ def value_prefix_sums(df: DataFrame, value: str, weights: dict[str, Column], by=
     probs = [i / buckets for i in range(1, buckets)]
     cuts = present.select(F.col(value).cast("double").alias("_v")).approxQuantile(
         "_v", probs, 1.0 / (2 * buckets)) if buckets > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
+    # Without any value there are no cuts; one is needed for two buckets, the fewest there can be.
+    splits = [float("-inf")] + (sorted({c for c in cuts if c == c}) or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_bk").transform(
         distinct.withColumn("_vd", F.col(value).cast("double"))
     ).drop("_vd")

@@ -46,8 +46,16 @@ def _long(df: DataFrame, columns) -> DataFrame:
     return df.select(stack.alias("column_name", "value"))
 
 
+def _one_per_column(df: DataFrame, columns) -> DataFrame:
+    """The column names as rows, so that a column without values keeps its row."""
+    return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+
+
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    A column without values has the count 0 and NULL elsewhere.
+    """
     long = _long(df, columns).filter(F.col("value").isNotNull())
     basic = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
@@ -58,8 +66,9 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
     )
     quart = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["column_name"])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return basic.join(quart, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
+    every = _one_per_column(df, columns)
+    return every.join(basic, "column_name", "left").join(quart, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "p25", "p50", "p75", "max"
     ).orderBy(order)
 
 
@@ -169,11 +178,11 @@ def correlation_matrix(df: DataFrame, columns) -> DataFrame:
 
 
 def tail_quantiles(df: DataFrame, columns, q: float = 0.99, digits: int = 2) -> DataFrame:
-    """Exact interpolated ``q`` quantile per column, rounded as NumPy rounds a double."""
+    """Exact interpolated ``q`` quantile per column, rounded as NumPy rounds a double; NULL without values."""
     long = _long(df, columns).filter(F.col("value").isNotNull())
     qs = exact_quantiles(long, "value", {"p": q}, by=["column_name"])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return qs.select("column_name", round_half_even(F.col("p"), digits).alias("p99")).orderBy(order)
+    return _one_per_column(df, columns).join(qs, "column_name", "left").select("column_name", round_half_even(F.col("p"), digits).alias("p99")).orderBy(order)
 
 
 def tail_quantiles_approx(df: DataFrame, columns, q: float = 0.99, accuracy: int = 10_000) -> DataFrame:

@@ -1,35 +1,32 @@
-"""Lazy access to the raw, staged and mart relations of one raw extract.
+"""Access to the raw, staged and mart relations of one raw extract.
 
-Nothing here runs a job: each property returns a DataFrame whose plan
-reaches back to the raw files, so Catalyst prunes columns and pushes filters
-all the way to the Parquet scan of whatever a query actually uses.
+Raw and staged relations are lazy.  A mart is written as a Parquet table when
+it is first used and read back, so Catalyst prunes columns and pushes filters
+to the scan of the stored table.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise import schemas as S
 from parcelwise.operators import marts, staging
-from parcelwise.session import work_dir
+from parcelwise.session import qualified, work_dir
 from parcelwise.sources import raw as raw_io
+from parcelwise.sources.versions import new_version
 
-# Marts read by many queries; they are materialised once per extract and session.
-SHARED_MARTS = ("fct_delivery_performance", "fct_seller_performance")
-
-
-def _fingerprint(spark: SparkSession, folder: str) -> tuple:
-    """Names, sizes and modification times of the files directly in ``folder``."""
+def _fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes with the names, sizes and times of files in ``folder``, its tables and their partitions."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return ()
-    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
-                        for st in fs.listStatus(path)))
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{{*,*/*,*/*/*}}")
+    # One call for the whole listing, however many files there are.
+    listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(path.getFileSystem(conf).globStatus(path))
+    return hashlib.md5(re.sub(r"access_time=\d+", "", listing).encode()).hexdigest()
 
 
 class OrderData:
@@ -37,7 +34,7 @@ class OrderData:
 
     Constructing the plans of all staged relations and marts costs about a
     second of driver time, so instances are shared per session and folder
-    and rebuilt whenever a raw file's size or modification time changes.
+    and rebuilt whenever the files of a raw table change.
     """
 
     _shared: dict[tuple, "OrderData"] = {}
@@ -75,20 +72,21 @@ class OrderData:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.staged:
             return self.staged[name]
-        if name in SHARED_MARTS:
+        if name in S.MARTS:
             return self.materialized(name)
         return self.relations[name]
 
     def materialized(self, name: str) -> DataFrame:
-        """A mart with many consumers, computed once and checkpointed to the work folder.
+        """A mart, written once as a Parquet table in the work folder and read back.
 
-        The checkpoint cuts the lineage back to the raw files, so every later
-        query reads the stored rows instead of re-running the joins, and a
-        lost executor recovers from the checkpoint.
+        Later queries scan only the columns they use, and a lost executor
+        recovers from the files instead of re-running the joins.
         """
         if name not in self._materialized:
-            work_dir(self.spark)
-            self._materialized[name] = self.relations[name].checkpoint(eager=True)
+            key = hashlib.md5(qualified(self.spark, self.raw_dir).encode()).hexdigest()[:16]
+            path = new_version(f"{work_dir(self.spark)}/parcelwise-marts/{key}/{name}")
+            self.relations[name].write.parquet(path)
+            self._materialized[name] = self.spark.read.parquet(path)
         return self._materialized[name]
 
     @property

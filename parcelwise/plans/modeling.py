@@ -188,11 +188,11 @@ def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) ->
 
 
 def saved_model(spark: SparkSession, raw_dir: str) -> PipelineModel:
-    """The model saved for this extract, training it first if none is stored yet."""
-    store = ModelStore(spark, raw_dir)
-    if not store.has_model():
-        train_delay_model(spark, raw_dir)
-    return load_model(store.model_path(), spark)
+    """The newest model saved for this extract; an error if none has been trained."""
+    path = ModelStore(spark, raw_dir).model_path()
+    if path is None:
+        raise FileNotFoundError(f"no delay model has been saved for {raw_dir}; run train_delay_model first")
+    return load_model(path, spark)
 
 
 # ------------------------------------------------------------ named queries
@@ -249,7 +249,8 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     """Five stratified, shuffled folds of the train side, AUC mean and population deviation.
 
     Fold fits are unweighted by default, as in the original model comparison;
-    ``weighted=True`` applies the balanced class weights of each fold's fit rows.
+    ``weighted=True`` applies the class weights of the whole train side, as the final fit does.
+    Both figures are NULL if a fold has no AUC because it lacks a class.
     The ten (candidate, fold) fits are independent Spark jobs, submitted from
     ``parallelism`` threads at once, as Spark's own cross-validator does.
     """
@@ -259,12 +260,13 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     folds_path = store.fresh("folds")
     sampling.fold_assignment(train, S.LABEL, k, SEED).write.mode("errorifexists").parquet(folds_path)
     folds = spark.read.parquet(folds_path)
+    weights = T.class_weights(folds) if weighted else None
 
     def fold_auc(task: tuple[str, int]) -> tuple[str, int, float]:
         name, f = task
         fit_rows = folds.filter(F.col("fold") != f).drop("fold")
         if weighted:
-            fit_rows = T.with_weights(fit_rows, T.class_weights(fit_rows))
+            fit_rows = T.with_weights(fit_rows, weights)
         fit_rows = fit_rows.persist()
         held = folds.filter(F.col("fold") == f).drop("fold")
         encoder, _ = T.fit_encoding(fit_rows)
@@ -282,11 +284,17 @@ def cross_validated_auc(spark: SparkSession, raw_dir: str, k: int = 5, trees: in
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(fold_auc, tasks))
     rows = spark.createDataFrame(results, "model string, fold int, auc double")
-    return rows.groupBy("model").agg(F.avg("auc").alias("cv_auc_mean"),
-                                     F.stddev_pop("auc").alias("cv_auc_std")).orderBy(
+    whole = F.count("auc") == F.count(F.lit(1))
+    return rows.groupBy("model").agg(F.when(whole, F.avg("auc")).alias("cv_auc_mean"),
+                                     F.when(whole, F.stddev_pop("auc")).alias("cv_auc_std")).orderBy(
         F.when(F.col("model") == "logistic_regression", 0).otherwise(1))
 
 
+def cross_validated_auc_weighted(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cross-validated AUC of the candidates as they are deployed, with class weights."""
+    return cross_validated_auc(spark, raw_dir, weighted=True)
+
+
 def score_delivered_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     model = saved_model(spark, raw_dir)
     return score_features(training_frame(OrderData(spark, raw_dir)), model)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,15 @@ from parcelwise.operators import training as T
 from parcelwise.plans.catalog import OrderData
 from parcelwise.sources.raw import read_table
 
-PERIOD_START = dt.datetime(2023, 1, 1)
+# Purchase times have no zone, and neither has the cut.
+PERIOD_START = "2023-01-01 00:00:00"
 
 
 def _periods(data: OrderData) -> tuple[DataFrame, DataFrame]:
     fact = data.fact
-    before = fact.filter(F.col("order_purchase_timestamp") < F.lit(PERIOD_START))
-    after = fact.filter(~(F.col("order_purchase_timestamp") < F.lit(PERIOD_START)))
+    start = F.lit(PERIOD_START).cast("timestamp_ntz")
+    before = fact.filter(F.col("order_purchase_timestamp") < start)
+    after = fact.filter(~(F.col("order_purchase_timestamp") < start))
     return (T.training_frame(before, keep_id=False), T.training_frame(after, keep_id=False))
 
 

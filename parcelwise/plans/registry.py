@@ -64,6 +64,7 @@ JOBS = {
     "fit_boosted_trees_model": modeling.fit_boosted_trees_model,
     "cross_validated_auc": modeling.cross_validated_auc,
     "train_delay_model": modeling.train_delay_model,
+    "cross_validated_auc_weighted": modeling.cross_validated_auc_weighted,
     "score_delivered_orders": modeling.score_delivered_orders,
     "fairness_by_state": modeling.fairness_by_state,
     "validate_score_requests": modeling.validate_score_requests,
