@@ -31,8 +31,8 @@ class ByteEncoder:
     """Token ids as little-endian 32-bit bytes, by the vocabulary of a byte-level tokenizer file.
 
     The vocabulary lists tokens in the order in which they were merged, which is
-    all that a faster encoder needs to give the same ids.  Names of special tokens
-    in a text are ordinary text.
+    all that a faster encoder needs to give the same ids.  Where a text spells out
+    an added token, such as an end-of-text mark, it becomes that token's single id.
     """
 
     def __init__(self, model: str):
@@ -43,12 +43,12 @@ class ByteEncoder:
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {t["content"] for t in settings["added_tokens"]}
+        special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class _Pool:

@@ -18,9 +18,7 @@ from parcelwise.llm.packing import ByteEncoder, pack, pack_documents
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 TEXTS = ["", " ", "one", " lead", "trail ", "two  spaces", "tab\tand \nline", "don't we'll ' s", "é ñ x  y",
@@ -30,7 +28,9 @@ TEXTS = ["", " ", "one", " lead", "trail ", "two  spaces", "tab\tand \nline", "d
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
     rng = random.Random(2)
     texts = TEXTS + ["".join(rng.choice("ab'1. \n\té!") for _ in range(rng.randrange(40))) for _ in range(3000)]
+    texts += ["".join(rng.choice(["<|endoftext|>", "<|endof", "|>", " ", "\n", "a", "'s"]) for _ in range(9)) for _ in range(1000)]
     encoder = ByteEncoder(tokenizer.to_str())
+    assert encoder.encode("<|endoftext|>") == (50256).to_bytes(4, "little")
     for text in texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
