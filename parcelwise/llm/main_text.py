@@ -4,9 +4,11 @@ A page is read once as a stream of parser events and cut into lines, one per
 block of text.  A line's ratio is its characters per tag: high in prose, low in
 menus and widgets.  Ratios are smoothed by a Gaussian so that a short paragraph
 profits from its neighbours, and lines above one standard deviation form the
-content cluster.  The region chosen is the innermost element that holds most of
-that cluster's text; all its lines are kept except those in parts that page
-markup itself names as something else (menus, forms, adverts, comments, ...).
+content cluster.  The innermost element that holds most of that cluster's text is
+the core of the article.  It is widened to the article element around it or, on
+pages without one, as far as no menu is added, so headlines and leads beside the
+core stay.  All lines are kept except those in parts that page markup itself names
+as something else (menus, forms, adverts, comments, ...).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,59 +34,89 @@ OTHER_NAMES = set("ad ads advert advertisement adverts advertising banner sponso
                   "comment comments discussion disqus replies respond sidebar menu nav navbar navigation breadcrumb "
                   "breadcrumbs footer header masthead share sharing social related recommended pagination pager "
                   "widget toolbar search complementary contentinfo".split())
+WHOLE = {"html", "body", "article", "main"}
 _NAME = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 # Spread of the smoothing in lines, and share of the content cluster a region must hold.
 SPREAD, REGION_SHARE = 1.0, 0.8
 
 
+def _other_names(tag: str, attrs) -> set[str]:
+    """Words in class, id and role that mark an element as something other than article text."""
+    found = set()
+    for key, value in attrs:
+        for name in (value or "").split() if key in ("class", "id", "role") else ():
+            words = [w.lower() for w in _NAME.split(name)]
+            found |= {w for w in words if w in OTHER_NAMES}
+    return found - {"header"} if tag == "header" else found
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    path: tuple[int, ...]  # numbers of the elements around it; 0 is the page
+    links: int
+    linked: int            # characters in links
+    headline: bool
+
+
 class _Lines(HTMLParser):
-    """Lines of a page as (text, tags, element path, whether other than article text)."""
+    """Lines of a page outside elements that never hold article text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, element number, hidden
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, hidden
+        self.lines: list[Line] = []
         self.pieces: list[str] = []
-        self.tags = self.elements = self.articles = 0
+        self.named: dict[int, set[str]] = {}  # elements whose names mark other parts
+        self.marked: dict[int, tuple[str, tuple[int, ...]]] = {}  # article and main elements with their paths
+        self.tags = self.elements = self.articles = self.links = self.linked = 0
+        self.in_link = False
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            hidden = bool(self.open) and self.open[-1][2]
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open), hidden))
+            if not self.open[-1][2]:
+                self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open), self.links, self.linked,
+                                       any(tag == "h1" for tag, _, _ in self.open)))
             self.tags = 0
-        self.pieces = []
+        self.pieces, self.links, self.linked = [], 0, 0
 
     def _hides(self, tag: str, attrs) -> bool:
         # A header inside an article belongs to it; elsewhere it is the site's.
         if tag in OTHER or tag == "header" and not self.articles:
             return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        if tag == "header":
-            named = re.sub("(?i)header", "", named)
-        return any(k == "hidden" for k, _ in attrs) or bool(named) and any(
-            x.lower() in OTHER_NAMES for x in _NAME.split(named))
+        return tag not in WHOLE and any(k == "hidden" for k, _ in attrs)
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
-        if tag in INLINE and not (tag not in VOID and self._hides(tag, attrs)):
+        names = set() if tag in WHOLE or tag in VOID else _other_names(tag, attrs)
+        hides = self._hides(tag, attrs)
+        if tag == "a":
+            self.in_link = True
+        if tag in INLINE and (tag in VOID or not (hides or names)):
             if tag == "br":
                 self.pieces.append(" ")
+            self.links += tag == "a"
             return
         self._end_line()
+        self.links += tag == "a"
         if tag in VOID:
             return
-        if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
+        if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
             self.open.pop()
         self.elements += 1
         self.articles += tag in ("article", "main")
-        self.open.append((tag, self.elements, bool(self.open) and self.open[-1][2] or self._hides(tag, attrs)))
+        self.open.append((tag, self.elements, self.open[-1][2] or hides))
+        if names:
+            self.named[self.elements] = names
+        if tag in ("article", "main") and not self.open[-1][2]:
+            self.marked[self.elements] = tag, tuple(number for _, number, _ in self.open)
 
     def handle_endtag(self, tag):
         self.tags += 1
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if tag == "a":
+            self.in_link = False
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
         if at is None:
             return
         self._end_line()
@@ -92,44 +125,69 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         self.pieces.append(data)
+        if self.in_link:
+            self.linked += len(data.strip())
 
     def unknown_decl(self, data):
         self.pieces.append(data.removeprefix("CDATA["))
 
 
+def _article_lines(page: _Lines) -> list[Line]:
+    """Lines outside the elements that their names mark as other parts."""
+    return [line for line in page.lines if page.named.keys().isdisjoint(line.path)]
+
+
 def main_blocks(html: str | None) -> list[str]:
     """Text blocks of the article of a page, in page order."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    lines = [line for line in parser.lines if not line[3]]
+    lines = _article_lines(parser)
     if not lines:
         return []
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines])
     reach = min(len(ratio) - 1, int(3 * SPREAD))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
-    smooth = np.convolve(ratio, kernel, "same") / np.convolve(np.ones(len(ratio)), kernel, "same")
+    own = slice(reach, reach + len(ratio))
+    smooth = np.convolve(ratio, kernel)[own] / np.convolve(np.ones(len(ratio)), kernel)[own]
     content = smooth >= min(smooth.std(), smooth.max())
     held: dict[int, int] = {}
-    for (text, _, path, _), chosen in zip(lines, content):
-        for element in path if chosen else ():
-            held[element] = held.get(element, 0) + len(text)
-    enough = REGION_SHARE * sum(len(line[0]) for line, chosen in zip(lines, content) if chosen)
+    for line, chosen in zip(lines, content):
+        for element in line.path if chosen else ():
+            held[element] = held.get(element, 0) + len(line.text)
     # Elements are numbered in page order, so the innermost one that holds enough has the largest number.
-    region = max((element for element, size in held.items() if size >= enough), default=None)
-    blocks = _widen(lines, region)
-    return [text for text, _, path, _ in lines if blocks is None or blocks in path]
-
-
-def _widen(lines, region: int | None) -> int | None:
-    """The parent of a region that is one line: a single long paragraph is not a whole article."""
-    paths = [path for _, _, path, _ in lines if region in path]
-    while region is not None and len(paths) == 1:
-        at = paths[0].index(region)
-        region = paths[0][at - 1] if at else None
-        paths = [path for _, _, path, _ in lines if region in path]
-    return region
+    core = max(element for element, size in held.items() if size >= REGION_SHARE * held[0])
+    return [line.text for line in _widened(lines, core, parser.marked)]
+
+
+def _widened(lines: list[Line], core: int, marked: dict[int, tuple[str, tuple[int, ...]]]) -> list[Line]:
+    """Lines of the article around its core."""
+    path = next(line.path for line in lines if core in line.path)
+    path = path[:path.index(core) + 1]
+    # An article inside another belongs to it.
+    around = ([e for e in path if e in marked and marked[e][0] == "article"] or [e for e in path if e in marked])[:1]
+    if around:
+        return [line for line in lines if around[0] in line.path]
+    kept = {i for i, line in enumerate(lines) if core in line.path}
+    for depth in range(len(path) - 2, -1, -1):
+        parts: dict[object, list[int]] = {}
+        for i, line in enumerate(lines):
+            if path[depth] in line.path and path[depth + 1] not in line.path:
+                parts.setdefault(line.path[depth + 1] if len(line.path) > depth + 1 else ("text", i), []).append(i)
+        text = [part for part in parts.values() if not _is_menu([lines[i] for i in part])]
+        whole = len(text) == len(parts)
+        # Beside a menu only the rest of a single long paragraph, or a headline with its lead, is still the article's.
+        if not whole and len(kept) > 1 and not any(lines[i].headline for part in text for i in part):
+            break
+        kept.update(i for part in text for i in part)
+        if not whole:
+            break
+    return [lines[i] for i in sorted(kept)]
+
+
+def _is_menu(part: list[Line]) -> bool:
+    return sum(line.links for line in part) > 2 and 2 * sum(line.linked for line in part) > sum(len(line.text) for line in part)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

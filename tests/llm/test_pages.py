@@ -26,6 +26,25 @@ def test_article_is_found_among_other_parts(article):
     assert main_blocks(page) == ["A title", f"{text} after a break", text, "Short.", text]
 
 
+TEXT = CLEAN.strip()
+TEN = f"<div>{f'<p>{PROSE}</p>' * 10}</div>"
+MENUS = f"<nav>{MENU}</nav><div id=c0>{MENU}</div>"
+
+
+@pytest.mark.parametrize("page", ["<body>{}<article>{}</article></body>", "<body>{}<main>{}</main></body>",
+                                  "<body>{}<div><div>{}</div></div></body>", "{}<div>{}</div>", "<body>{}{}</body>"])
+def test_parts_beside_the_longest_one_stay(page):
+    top = "<h1>A title</h1><p>A lead.</p>"
+    assert main_blocks(page.format(MENUS, f"{top}{TEN}<p>End.</p>")) == ["A title", "A lead.", *[TEXT] * 10, "End."]
+    for many in (f"<ul>{f'<li>{PROSE}</li>' * 10}</ul>", f"<table>{f'<tr><td>{PROSE}</td></tr>' * 10}</table>"):
+        assert main_blocks(page.format(MENUS, f"{top}{many}<p>End.</p>")) == ["A title", "A lead.", *[TEXT] * 10, "End."]
+
+
+def test_header_of_an_article_stays():
+    page = f"<body>{MENUS}<article><header><h1>A title</h1></header><p>A lead.</p>{TEN}</article><p>{PROSE}</p></body>"
+    assert main_blocks(page) == ["A title", "A lead.", *[TEXT] * 10]
+
+
 def test_odd_pages(spark):
     assert main_blocks("just &lt;text&gt;\n here") == ["just <text> here"]
     assert main_blocks("<p>one</p><p>two") == ["one", "two"]
