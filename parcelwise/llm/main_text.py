@@ -34,10 +34,19 @@ OTHER_NAMES = set("ad ads advert advertisement adverts advertising banner sponso
                   "comment comments discussion disqus replies respond sidebar menu nav navbar navigation breadcrumb "
                   "breadcrumbs footer header masthead share sharing social related recommended pagination pager "
                   "widget toolbar search complementary contentinfo".split())
+# Of these, names that may as well be what a section is about; they only mark parts without prose.
+TOPICS = set("social search discussion related recommended header navigation notice notices notification alert banner "
+             "promotion share sharing menu consent".split())
+# Parts that can be longer than the article and hold article elements of their own.
+REPLIES = set("comment comments disqus replies respond related recommended cookie cookies consent".split())
+# "has-sidebar" describes what is around an element, not the element.
+STATES = {"has", "with", "without", "no"}
 WHOLE = {"html", "body", "article", "main"}
 _NAME = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 # Spread of the smoothing in lines, and share of the content cluster a region must hold.
 SPREAD, REGION_SHARE = 1.0, 0.8
+# Prose has a line of so many characters, and at most this share of its text in links.
+PROSE_LINE, PROSE_LINKS = 80, 0.2
 
 
 def _other_names(tag: str, attrs) -> set[str]:
@@ -46,7 +55,9 @@ def _other_names(tag: str, attrs) -> set[str]:
     for key, value in attrs:
         for name in (value or "").split() if key in ("class", "id", "role") else ():
             words = [w.lower() for w in _NAME.split(name)]
-            found |= {w for w in words if w in OTHER_NAMES}
+            words = words[:next((i for i, w in enumerate(words) if w in STATES), None)]
+            # A role is no topic.
+            found |= {f"role {w}" if key == "role" else w for w in words if w in OTHER_NAMES}
     return found - {"header"} if tag == "header" else found
 
 
@@ -133,8 +144,30 @@ class _Lines(HTMLParser):
 
 
 def _article_lines(page: _Lines) -> list[Line]:
-    """Lines outside the elements that their names mark as other parts."""
-    return [line for line in page.lines if page.named.keys().isdisjoint(line.path)]
+    """Lines outside the elements that their names mark as other parts.
+
+    A name hides no element that holds the page's article or most of its text.
+    """
+    inside: dict[int, list[Line]] = {number: [] for number in page.named}
+    for line in page.lines:
+        for number in line.path:
+            if number in inside:
+                inside[number].append(line)
+    total = sum(len(line.text) for line in page.lines)
+    hidden = set()
+    for number, names in page.named.items():
+        size = sum(len(line.text) for line in inside[number])
+        holds = sum(number in path for _, path in page.marked.values())
+        within = holds and any(number not in path for _, path in page.marked.values())
+        if names & REPLIES:
+            kept = holds and not within
+        else:
+            kept = holds or 2 * size > total and not page.marked
+        prose = (any(len(line.text) >= PROSE_LINE for line in inside[number])
+                 and sum(line.linked for line in inside[number]) <= PROSE_LINKS * size)
+        if not kept and not (names <= TOPICS and prose):
+            hidden.add(number)
+    return [line for line in page.lines if hidden.isdisjoint(line.path)] or page.lines
 
 
 def main_blocks(html: str | None) -> list[str]:

@@ -45,6 +45,18 @@ def test_header_of_an_article_stays():
     assert main_blocks(page) == ["A title", "A lead.", *[TEXT] * 10]
 
 
+@pytest.mark.parametrize("wrapper", ["class='content has-sidebar'", "id=page class=header-fixed", "class='sidebar-right'",
+                                     "class='withComments'", "class='related-content'"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_names_do_not_hide_the_article(wrapper, article):
+    inner = f"<h1>A title</h1>{TEN}<section class='social-history'><p>{PROSE}</p></section><div class='social'>{MENU}</div>"
+    comments = f"<div id=comments><article>{TEN}{TEN}</article></div>" if article == "article" else ""
+    page = f"<body>{MENUS}<div {wrapper}><{article}>{inner}</{article}></div>{comments}<div class=sidebar>{PROSE}</div></body>"
+    if "related" in wrapper and comments:
+        page = page.replace(comments, "")
+    assert main_blocks(page) == ["A title", *[TEXT] * 11]
+
+
 def test_odd_pages(spark):
     assert main_blocks("just &lt;text&gt;\n here") == ["just <text> here"]
     assert main_blocks("<p>one</p><p>two") == ["one", "two"]
