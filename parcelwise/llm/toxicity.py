@@ -78,13 +78,13 @@ class Scanner:
         """Number of tokens and the maximal segments of a text."""
         tokens = TOKEN.findall((text or "").lower())
         heads, size = self.heads, STEMS[0]
-        hits, seen = [], {}
+        hits, known = [], {}
         for i in [i for i, t in enumerate(tokens) if t[:size] in heads]:
-            score = seen.get(tokens[i]) or self._score(tokens[i])
+            # A token scores alike wherever it stands, so no passage weakens a later one.
+            if (score := known.get(tokens[i])) is None:
+                score = known[tokens[i]] = self._score(tokens[i])
             if score > 0:
                 hits.append((i, score))
-                # A repeated token is worth half as much each time.
-                seen[tokens[i]] = score / 2
         return len(tokens), segments(hits)
 
 

@@ -34,6 +34,15 @@ def test_segments_hold_the_maximum_and_do_not_overlap():
             assert score == pytest.approx(best_by_brute_force(inside, last - first + 1)[0])
 
 
+def test_passages_do_not_weaken_later_ones():
+    # Made-up insults that only mark the toxic passages of this test.
+    scanner = toxicity.Scanner(toxicity.ToxicityModel({"zorg": 3.0, "blap": 2.0}, 1.0, 0.0))
+    rest, passage = "fine words " * 1000, "zorg blap zorg "
+    text = "".join(rest + word for word in ("zorg ", "blap ", "zorg ", "blap ", "zorg ")) + (rest + passage) * 3
+    found = scanner.scan(text)[1]
+    assert [round(score, 6) for score, _, _ in found] == [3, 2, 3, 2, 3, 8, 8, 8]
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
