@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwise.llm.near_duplicates import near_duplicates
+from parcelwise.llm.storage import stored
 from parcelwise.session import work_dir
 
 # Terms are told apart by hash class.  The lexicon is one bit per class, so its size is fixed.
@@ -43,14 +45,19 @@ def _class(term: Column) -> Column:
 def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
     """One bit per hash class, 64 to a number: 1 if its document frequency lies within the band.
 
-    Frequencies cover all documents.  In a corpus too small for the lower end of
-    the band, a term must occur in two documents.  The numbers are one array, a
+    Frequencies cover all distinct documents: a group of copies or near copies counts
+    once, as its own terms would otherwise look common.  In a corpus too small for the
+    lower end of the band, a term must occur in two documents.  The numbers are one array, a
     scalar subquery over a stored row, so plans name it instead of spelling it out.
     Add it to a table as a column before passing it to ``fingerprint``.
     """
     work_dir(docs.sparkSession)
-    counted = docs.select(F.array_distinct(F.transform(_terms(F.col(text_col)), _class)).alias("classes"))
-    total = docs.count()
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = stored(docs.select(F.xxhash64(text).alias("id"), text.alias("text")).dropDuplicates(["id"]), "distinct-texts")
+    once = near_duplicates(texts, id_col="id").where("kept").select("id")
+    counted = stored(texts.join(once, "id", "left_semi").select(
+        F.array_distinct(F.transform(_terms(F.col("text")), _class)).alias("classes")), "distinct-terms")
+    total = counted.count()
     low, high = max(2, LOWEST_SHARE * total), max(2, HIGHEST_SHARE * total)
     found = (counted.select(F.explode("classes").alias("term")).groupBy("term").count()
              .where(F.col("count").between(low, high))

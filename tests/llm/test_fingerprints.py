@@ -31,6 +31,22 @@ def test_spliced_copies_and_likeness(spark):
     assert by_id[911].fingerprint == by_id[0].fingerprint
 
 
+def test_large_groups_of_copies_keep_their_terms(spark):
+    rng = random.Random(5)
+    words = [f"term{i}" for i in range(20000)]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    copied, edited = some(300), some(300)
+    # Two groups with a third of the rows each: exact copies, and copies with a few words of their own.
+    texts = [copied] * 200 + [edited[:i] + [f"own{i}"] + edited[i + 1:] for i in range(200)] + [some(300) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = (compare_with_spliced(docs).withColumn("near", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
+            .withColumn("far", likeness(F.col("fingerprint"), F.col("next_fingerprint"))).collect())
+    by_id = {r.doc_id: r for r in rows}
+    assert by_id[0].fingerprint.count(".") < len(by_id[0].fingerprint) / 2
+    assert by_id[199].far < 0.2 and 0 < by_id[199].near < 1
+    assert all(by_id[i].far > 0.8 for i in range(200, 399))
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b"), (1, "a c"), (None, "a b"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
