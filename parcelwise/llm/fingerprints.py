@@ -72,13 +72,19 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
 def fingerprint(text: Column, band: Column) -> Column:
     """The fingerprint of a text under the lexicon in column ``band``, as a string of ``2 * SUBSETS`` hashes.
 
-    Equal texts have equal fingerprints.  Null, empty and term-free texts have
-    only dots.
+    Equal texts have equal fingerprints.  A text without terms in the lexicon is
+    known by all its terms, and one without any by its characters.  Null and empty
+    texts have only dots.
     """
     def known(bits: Column, term: Column) -> Column:
         return F.getbit(F.get(bits, F.shiftright(_class(term), 6)), F.pmod(term, F.lit(64)).cast("int")) == 1
 
-    inside = _bound(band, lambda bits: F.filter(_terms(text), lambda t: known(bits, t)))
+    def telling(terms: Column) -> Column:
+        whole = F.filter(F.array(F.xxhash64(text)), lambda _: F.length(text) > 0)
+        found = _bound(band, lambda bits: F.filter(terms, lambda t: known(bits, t)))
+        return _bound(found, lambda f: F.when(F.size(f) > 0, f).when(F.size(terms) > 0, terms).otherwise(whole))
+
+    inside = _bound(_terms(text), telling)
 
     def hashes(terms: Column) -> Column:
         # Eight groups first, so that each subset only looks through an eighth of the terms.

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from parcelwise.llm.fingerprints import compare_with_spliced, fingerprint, lexicon, likeness
+from parcelwise.llm.fingerprints import CLASSES, compare_with_spliced, fingerprint, lexicon, likeness
 
 
 def test_spliced_copies_and_likeness(spark):
@@ -55,3 +55,12 @@ def test_odd_rows(spark):
     assert compare_with_spliced(docs.limit(0)).count() == 0
     plain = docs.withColumn("band", lexicon(docs)).select(fingerprint(F.col("text"), F.col("band")).alias("f"))
     assert "Python" not in plain._jdf.queryExecution().toString()
+
+
+def test_texts_outside_the_lexicon_differ(spark):
+    texts = ["a b", "b c", "c", "!!", "?", " ", ""]
+    docs = spark.createDataFrame([(t,) for t in texts + [None, "b a"]], "text string")
+    blank = F.array_repeat(F.lit(0).cast("bigint"), CLASSES // 64)
+    got = {r.text: r.f for r in docs.withColumn("band", blank).select("text", fingerprint(F.col("text"), F.col("band")).alias("f")).collect()}
+    assert len({got[t] for t in texts}) == len(texts)
+    assert got[None] == got[""] == "." * len(got[""]) and got["b a"] == got["a b"]
