@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import (fingerprints, main_text, mixing, near_duplicates, packing, quality, secrets, similar_vectors,
-                            toxicity, warc)
+from parcelwise.llm import (fingerprints, main_text, mixing, near_duplicates, packing, pieces, quality, secrets,
+                            similar_vectors, toxicity, warc)
 from parcelwise.llm.labels import held_out
 
 # Scores from which a text counts as good, and as toxic.
@@ -92,3 +92,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and list the records read back."""
     return warc.read_records(warc.write_archives(_table(spark, folder, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword ids of each document and the text they decode to, as digests."""
+    return pieces.encode_pieces(_table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
