@@ -1,8 +1,8 @@
 """Toxic passages as maximum-scoring segments of a text.
 
 Every token has a score: the log-odds of toxic against clean documents with a
-Dirichlet prior for tokens that are significantly toxic, and a small penalty for
-all others.  Beginnings of words count as tokens too, so inflected and compound
+Dirichlet prior for tokens that are clearly and significantly toxic, and a penalty for
+all others, large enough that clean text loses on average.  Beginnings of words count as tokens too, so inflected and compound
 forms never seen in training score like their stem.  A linear-time scan finds every segment whose score cannot be raised
 by extending or splitting it.  How surprising the best segment of a text of n
 tokens is follows from extreme-value theory: in clean text a score of S or more
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.labels import training_labels
 from parcelwise.llm.storage import stored
+from parcelwise.session import work_dir
 
 TOKEN = re.compile(r"[^\W\d_]+")
-# Score of a token that is not in the lexicon.
+# What a token that is not in the lexicon costs at least.
 PENALTY = 0.02
-# Weight of the Dirichlet prior in documents, and standard errors a token must be toxic by.
-PRIOR_DOCS, LEAST_Z = 20.0, 4.0
+# Weight of the Dirichlet prior in documents, standard errors a token must be toxic by, and its least
+# log-odds: with many labels even the slightest difference is significant.
+PRIOR_DOCS, LEAST_Z, LEAST_ODDS = 20.0, 4.0, 2.0
 # Lengths of word beginnings that are tokens of their own, written with a final "*".
 STEMS = range(3, 8)
 # A lexicon token occurs in at least this share of toxic documents.  With m distinct
@@ -40,34 +42,39 @@ class ToxicityModel:
     scores: dict[str, float]  # lexicon token or stem -> log-odds
     rate: float               # lambda of the extreme-value law
     level: float              # ln K
+    penalty: float = PENALTY  # cost of every other token
 
 
-def segments(hits: list[tuple[int, float]]) -> list[tuple[float, int, int]]:
+def segments(hits: list[tuple[int, float]], penalty: float = PENALTY) -> list[tuple[float, int, int]]:
     """All maximal segments as (score, first token, last token), in order.
 
     ``hits`` are the positions and scores of tokens with a positive score; every
-    token between them costs ``PENALTY``.
+    token between them costs ``penalty``.
     """
-    found: list[tuple[float, float, int, int]] = []  # total before, total after, first, last
+    # Total before, total after, first, last, and the nearest earlier segment that starts lower: with
+    # these links every segment is passed over once, so the scan is linear.
+    found: list[tuple[float, float, int, int, int]] = []
     total, after = 0.0, -1
     for at, score in hits:
-        before = total - PENALTY * (at - after - 1)
-        total, after = before + score, at
-        first, low = at, before
-        # Join earlier segments as long as one starts lower and ends lower than this one.
-        while found:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][0] < low), None)
-            if j is None or found[j][1] >= total:
+        low = total - penalty * (at - after - 1)
+        total, after = low + score, at
+        first, link = at, len(found) - 1
+        while True:
+            while link >= 0 and found[link][0] >= low:
+                link = found[link][4]
+            # Join earlier segments as long as one starts lower and ends lower than this one.
+            if link < 0 or found[link][1] >= total:
                 break
-            low, first = found[j][0], found[j][2]
-            del found[j:]
-        found.append((low, total, first, at))
-    return [(end - start, first, last) for start, end, first, last in found]
+            low, _, first, _, before = found[link]
+            del found[link:]
+            link = before
+        found.append((low, total, first, at, link))
+    return [(end - start, first, last) for start, end, first, last, _ in found]
 
 
 class Scanner:
     def __init__(self, model: ToxicityModel):
-        self.scores = model.scores
+        self.scores, self.penalty = model.scores, model.penalty
         self.heads = {t[:STEMS[0]].rstrip("*") for t in model.scores}
 
     def _score(self, token: str) -> float:
@@ -85,7 +92,7 @@ class Scanner:
                 score = known[tokens[i]] = self._score(tokens[i])
             if score > 0:
                 hits.append((i, score))
-        return len(tokens), segments(hits)
+        return len(tokens), segments(hits, self.penalty)
 
 
 def _surprise(model: ToxicityModel, tokens: int, best: float) -> float:
@@ -93,12 +100,12 @@ def _surprise(model: ToxicityModel, tokens: int, best: float) -> float:
     return model.rate * best - math.log(tokens)
 
 
-def _decay_rate(scores: dict[str, float], share: dict[str, float]) -> float:
-    """The positive lambda with mean exp(lambda score) = 1 over clean tokens."""
+def _decay_rate(scores: dict[str, float], share: dict[str, float], penalty: float) -> float:
+    """The positive lambda with mean exp(lambda score) = 1 over clean tokens, whose mean score must be negative."""
     rest = 1 - sum(share.values())
 
     def excess(rate: float) -> float:
-        return rest * math.exp(-rate * PENALTY) + sum(
+        return rest * math.exp(-rate * penalty) + sum(
             share[t] * math.exp(min(rate * s, 700)) for t, s in scores.items()) - 1
 
     low, high = 1e-6, 20.0
@@ -118,12 +125,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_
     sample = training_labels(labels, label_col, id_col).orderBy(F.xxhash64("id"), "id").limit(max_rows)
     known = stored(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
                    .join(F.broadcast(sample), "id"), "toxicity-sample")
+    work_dir(docs.sparkSession)
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    # Near copies of a text mostly agree in the least hashes of three words in a row; they count once.
+    least = lambda ws: F.struct(*(F.array_min(F.transform(ws, lambda w, i: F.xxhash64(
+        F.lit(seed), w, F.get(ws, i + 1), F.get(ws, i + 2)))) for seed in range(2)))
+    known = (known.withColumn("alike", F.get(F.transform(
+        F.array(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), least), F.lit(0)))
+             .dropDuplicates(["label", "alike"]).drop("alike").checkpoint())
     size = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic_docs, clean_docs = size.get(1, 0), size.get(0, 0)
     if not toxic_docs or not clean_docs:
         return ToxicityModel({}, 1.0, 0.0)
 
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = F.array_distinct(words)
 
     def stems(n: int):
         return F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
@@ -141,13 +156,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_
               .withColumn("prior", (F.col("toxic") + F.col("clean")) * prior)
               .withColumn("score", odds("toxic", toxic_docs) - odds("clean", clean_docs))
               .withColumn("error", F.sqrt(1 / (F.col("toxic") + F.col("prior")) + 1 / (F.col("clean") + F.col("prior"))))
-              .where(F.col("score") > LEAST_Z * F.col("error")).select("token", "score", "clean").collect())
+              .where(F.col("score") > F.greatest(F.lit(LEAST_ODDS), LEAST_Z * F.col("error"))).select("token", "score", "clean").collect())
     scores = {r.token: r.score for r in scored}
     if not scores:
         return ToxicityModel({}, 1.0, 0.0)
     length = known.where("label = 0").agg(F.avg(F.size(F.split("text", r"[^\p{L}]+")))).first()[0]
-    rate = _decay_rate(scores, {r.token: (r.clean + 0.5) / (clean_docs * length) for r in scored})
-    model = ToxicityModel(scores, rate, 0.0)
+    share = {r.token: (r.clean + 0.5) / (clean_docs * length) for r in scored}
+    penalty = max(PENALTY, 2 * sum(share[token] * score for token, score in scores.items()))
+    model = ToxicityModel(scores, _decay_rate(scores, share, penalty), 0.0, penalty)
 
     # ln K puts the even score where the labelled documents are told apart best.
     def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +182,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_
         following = points[i + 1][0] if i + 1 < len(points) else value + 2
         if wrong < best_wrong and following > value:
             best_wrong, cut = wrong, (value + following) / 2
-    return ToxicityModel(scores, rate, cut + math.log(math.log(2)))
+    return replace(model, level=cut + math.log(math.log(2)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",

@@ -43,6 +43,31 @@ def test_passages_do_not_weaken_later_ones():
     assert [round(score, 6) for score, _, _ in found] == [3, 2, 3, 2, 3, 8, 8, 8]
 
 
+def test_very_many_scattered_hits_take_linear_time():
+    hits = [(i * (3 + i % 5), 1.0 + i % 3) for i in range(300_000)]
+    assert len(toxicity.segments(hits, 2.0)) > 1000
+    assert len(toxicity.segments([(i * 9, 1.0) for i in range(300_000)], 0.5)) == 300_000
+
+
+@pytest.mark.parametrize("size", [900, 9000])
+def test_weak_words_do_not_hide_insults_however_many_labels_there_are(spark, size):
+    # Made-up insults mark the toxic rows; their other words are only somewhat more frequent than in clean ones.
+    rng = random.Random(size)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    rows = []
+    for i in range(size):
+        toxic = i % 9 == 0
+        text = [rng.choice(words[:100] if rng.random() < (0.6 if toxic else 0.45) else words[100:]) for _ in range(rng.randrange(20, 200))]
+        for _ in range(2 * toxic):
+            text.insert(rng.randrange(len(text)), rng.choice(["zorg", "blap", "quix"]))
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text")), keep=("toxic",))
+    rows = scored.where(held_out("doc_id")).collect()
+    assert np.mean([r.score >= 0.5 for r in rows if r.toxic]) > 0.9
+    assert np.mean([r.score >= 0.5 for r in rows if not r.toxic]) < 0.02
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
