@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.llm.near_duplicates import near_duplicates
 from parcelwise.llm.storage import stored
 from parcelwise.session import work_dir
 
@@ -23,6 +22,8 @@ CLASSES = 1 << 20
 LOWEST_SHARE, HIGHEST_SHARE = 0.001, 0.04
 # Subsets of each density, and the share of the lexicon that the sparse ones divide.
 SUBSETS, SPARSE = 64, 16
+# Hashes by which near copies are counted.
+SEEDS = 3
 # Hex digits per subset; a subset without terms has dots.
 DIGITS = 4
 
@@ -42,25 +43,38 @@ def _class(term: Column) -> Column:
     return F.pmod(term, F.lit(CLASSES)).cast("int")
 
 
+def _marks(text: Column) -> Column:
+    """Least hashes of three words in a row, one per seed: near copies of a text agree in most of them."""
+    def least(words: Column) -> Column:
+        runs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+        return _bound(runs, lambda found: F.array(*(
+            F.array_min(F.transform(found, lambda run: F.xxhash64(F.lit(seed), run))) for seed in range(SEEDS))))
+    return _bound(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), least)
+
+
 def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
     """One bit per hash class, 64 to a number: 1 if its document frequency lies within the band.
 
-    Frequencies cover all distinct documents: a group of copies or near copies counts
-    once, as its own terms would otherwise look common.  In a corpus too small for the
+    Frequencies cover all documents, but each weighs one over the number of its near
+    copies: a group of copies counts about once, as its own terms would otherwise look
+    common.  In a corpus too small for the
     lower end of the band, a term must occur in two documents.  The numbers are one array, a
     scalar subquery over a stored row, so plans name it instead of spelling it out.
     Add it to a table as a column before passing it to ``fingerprint``.
     """
     work_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = stored(docs.select(F.xxhash64(text).alias("id"), text.alias("text")).dropDuplicates(["id"]), "distinct-texts")
-    once = near_duplicates(texts, id_col="id").where("kept").select("id")
-    counted = stored(texts.join(once, "id", "left_semi").select(
-        F.array_distinct(F.transform(_terms(F.col("text")), _class)).alias("classes")), "distinct-terms")
-    total = counted.count()
+    terms = stored(docs.select(F.monotonically_increasing_id().alias("row"), _marks(text).alias("marks"), F.array_distinct(
+        F.transform(_terms(text), _class)).alias("classes")), "document-terms")
+    marked = terms.select("row", F.posexplode("marks").alias("seed", "mark"))
+    copies = marked.groupBy("seed", "mark").count().where("count > 1")
+    weights = marked.join(copies, ["seed", "mark"]).groupBy("row").agg((1 / F.max("count")).alias("weight"))
+    counted = terms.join(weights, "row", "left").select("classes", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    total = weights.agg(F.coalesce(F.sum(F.col("weight") - 1), F.lit(0))).first()[0] + terms.count()
     low, high = max(2, LOWEST_SHARE * total), max(2, HIGHEST_SHARE * total)
-    found = (counted.select(F.explode("classes").alias("term")).groupBy("term").count()
-             .where(F.col("count").between(low, high))
+    # Sums of fractions depend on their order in the last digits, which must not decide about a term.
+    found = (counted.select("weight", F.explode("classes").alias("term")).groupBy("term").agg(F.round(F.sum("weight"), 6).alias("n"))
+             .where(F.col("n").between(round(low, 6), round(high, 6)))
              .select(F.shiftright("term", 6).cast("bigint").alias("word"), F.expr("shiftleft(1L, term & 63)").alias("bit")))
     blank = docs.sparkSession.range(CLASSES // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bit"))
     words = found.union(blank).groupBy("word").agg(F.bit_or("bit").alias("bits"))

@@ -15,8 +15,10 @@ Finding all groups takes these steps, none of which lists the pairs of a group:
 2. bands of sketch coordinates deal representatives into buckets, and each is
    compared with the smallest id of its bucket on the full shingle sets;
 3. links found give components.  Buckets that still hold several components are
-   searched once more: sketches of *different* components are compared in blocks
-   and promising pairs are checked on the full sets;
+   searched in full, in blocks: members outside the largest component of their
+   bucket meet all others.  Pairs with promising sketches are checked on the full
+   sets unless a link found before has joined them, so a block never lists more
+   links than it has members;
 4. the final components are computed from all confirmed links.
 """
 
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm.components import connected_components
@@ -91,44 +93,52 @@ def _signatures(width: int):
     return run
 
 
-def _confirm(width: int, percent: int):
+def _sets(width: int):
+    """The full shingle set of each text, as sorted 64-bit numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, width).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+    return run
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    joint = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * joint >= percent * (len(a) + len(b) - joint) > 0
+
+
+def _confirm(percent: int):
     """Keep the pairs whose full shingle sets reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_set = None, None
         for batch in batches:
-            keep = []
-            a, b, text_a, text_b = (batch.column(i) for i in range(4))
-            for i in range(batch.num_rows):
-                if last is None or last != b[i].as_py():
-                    last, last_set = b[i].as_py(), shingle_set(text_b[i].as_py(), width)
-                own = shingle_set(text_a[i].as_py(), width)
-                joint = len(np.intersect1d(own, last_set, assume_unique=True))
-                if 100 * joint >= percent * (len(own) + len(last_set) - joint) > 0:
-                    keep.append(i)
-            yield pa.RecordBatch.from_arrays([a.take(pa.array(keep, pa.int64())),
-                                              b.take(pa.array(keep, pa.int64()))], ["a", "b"])
+            sets = ([np.frombuffer(s.as_py(), np.uint64) for s in batch.column(i)] for i in (2, 3))
+            keep = pa.array([_alike(a, b, percent) for a, b in zip(*sets)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
     return run
 
 
-def _promising(percent: int):
-    """Pairs of different components in one bucket block whose sketches look similar enough."""
+def _search(percent: int):
+    """Links between components in one block of a bucket, no more than join all that are alike."""
     share = percent / 100
     least = max(0.0, share - MARGIN * (share * (1 - share) / BINS) ** 0.5)
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
-        component = table["component_id"].to_numpy()
+        group = table["component_id"].to_numpy().copy()
         marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, BINS)
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         side = table["side"].to_numpy()
         left, right = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
-        a, b = [], []
+        found = []
         for i in left:
-            near = right[(marks[right] == marks[i]).mean(axis=1) >= least]
-            near = near[(component[near] != component[i]) & ((ids[near] > ids[i]) | (side[near] == 2))]
-            a.append(np.full(len(near), ids[i]))
-            b.append(ids[near])
-        a, b = np.concatenate(a or [[]]).astype(np.int64), np.concatenate(b or [[]]).astype(np.int64)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            apart = right[group[right] != group[i]]
+            alike = (marks[apart] == marks[i]).mean(axis=1)
+            near = np.flatnonzero(alike >= least)
+            for j in apart[near[np.argsort(-alike[near])]]:
+                if group[j] != group[i] and _alike(sets[i], sets[j], percent):
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
     return run
 
 
@@ -156,41 +166,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     same = joined.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     single = joined.where("first is null or id = first")
     banded = single.select("id", F.explode("bands").alias("band"))
-    leaders = (banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"),
-                                          F.count("*").alias("n"))
-               .where("leader <> last").drop("last").checkpoint())
-    bucketed = stored(banded.join(leaders, "band"), "buckets")
+    shared = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").drop("last")
+    bucketed = stored(banded.join(shared, "band"), "buckets")
 
     # Only documents that share a bucket are ever read again.
-    texts = stored(source.join(bucketed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidates")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                .select("a", "b", "text_a", "text_b"))
-        return stored(both.mapInArrow(_confirm(width, percent), "a bigint, b bigint"), "links")
+    sets = stored(source.join(bucketed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+                  .mapInArrow(_sets(width), "id bigint, shingles binary"), "candidates")
 
-    links = confirmed(bucketed.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    linked = connected_components(links)
-
-    grouped = (bucketed.join(linked, "id", "left")
+    pairs = bucketed.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = stored(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                   .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    grouped = (bucketed.join(connected_components(links), "id", "left")
                .withColumn("component_id", F.coalesce("component_id", "id")))
-    mixed = (grouped.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-             .where("low <> high").select("band").checkpoint())
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    # A member meets its own block (side 0) and, from either side, each other block.
-    meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(
-        F.least(own, j).alias("low"), F.greatest(own, j).alias("high"),
-        F.when(own == j, 0).when(own < j, 1).otherwise(2).alias("side")))
+    mixed = (grouped.groupBy("band", "component_id").count().groupBy("band")
+             .agg(F.max(F.struct("count", "component_id")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("components"))
+             .where("components > 1").select("band", "main.component_id", F.ceil(F.col("main.count") / BLOCK).cast("int").alias("blocks"),
+                                             F.ceil((F.col("n") - F.col("main.count")) / BLOCK).cast("int").alias("other_blocks"))
+             .withColumnRenamed("component_id", "main").checkpoint())
+    # A member outside the largest component meets its own block (side 0) and, from either side, each other block;
+    # one inside meets the blocks of those outside.
+    inside = F.col("component_id") == F.col("main")
+    own = F.pmod(F.xxhash64("id"), F.when(inside, F.col("blocks")).otherwise(F.col("other_blocks"))).cast("int")
+
+    def meet(kind: str, low: Column, high: Column, side: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), low.alias("low"), high.alias("high"), side.alias("side"))
+
+    others, mains = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("other_blocks", "blocks"))
+    meets = F.when(inside, F.transform(others, lambda j: meet("main", own, j, F.lit(2)))).otherwise(F.concat(
+        F.transform(mains, lambda j: meet("main", j, own, F.lit(1))),
+        F.transform(others, lambda j: meet("other", F.least(own, j), F.greatest(own, j),
+                                           F.when(own == j, 0).when(own < j, 1).otherwise(2)))))
     members = (grouped.join(mixed, "band").select("band", "id", "component_id", F.explode(meets).alias("m"))
-               .join(single.select("id", "marks"), "id")
-               .select("band", "m.low", "m.high", "m.side", "id", "component_id", "marks"))
-    found = (members.groupBy("band", "low", "high").applyInArrow(_promising(percent), "a bigint, b bigint")
-             .distinct())
-    more = confirmed(found)
-
-    links = links.union(more)
+               .join(single.select("id", "marks"), "id").join(sets, "id")
+               .select("band", "m.*", "id", "component_id", "marks", "shingles"))
+    links = links.union(stored(members.groupBy("band", "kind", "low", "high").applyInArrow(
+        _search(percent), "a bigint, b bigint"), "links"))
     component = connected_components(links.union(same))
     return (signed.select("id", "n_shingles").join(component, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",

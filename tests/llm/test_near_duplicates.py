@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from parcelwise.llm.components import connected_components
-from parcelwise.llm.near_duplicates import near_duplicates, sketch
+from parcelwise.llm.near_duplicates import _search, near_duplicates, sketch
 from parcelwise.llm.shingles import shingle_set, word_hashes
 
 
@@ -95,3 +96,15 @@ def test_groups_match_brute_force_and_odd_rows(spark):
                 len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
     assert len({want[i] for i in range(96)}) < 90
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_block_lists_only_as_many_links_as_join_its_members():
+    rng = np.random.default_rng(6)
+    base = rng.integers(1, 2**63, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(200) > 0.06], rng.integers(1, 2**63, 8, dtype=np.uint64)])) for _ in range(80)]
+    alike = {(i, j) for i in range(80) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    marks = [(sketch(s) & np.uint64(255)).astype(np.uint8).tobytes() for s in sets]
+    block = pa.table({"id": range(80), "component_id": range(80), "marks": marks, "shingles": [s.tobytes() for s in sets], "side": [0] * 80})
+    found = _search(80)(block).to_pylist()
+    assert len(alike) > 1000 and len(found) < 80 and all((max(r.values()), min(r.values())) in alike for r in found)
+    assert smallest_reachable(range(80), [(r["a"], r["b"]) for r in found]) == smallest_reachable(range(80), alike)
