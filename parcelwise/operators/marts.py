@@ -18,7 +18,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise import schemas as S
@@ -141,15 +141,19 @@ def fct_delivery_performance(reviewed: DataFrame, customers: DataFrame, summary:
     return _fact_columns(joined)
 
 
-def latest_review_per_order(stg_reviews: DataFrame) -> DataFrame:
-    """The latest review of each order (NULL dates last; ties: greatest id, then score)."""
-    best = F.max(F.struct(
+def review_place() -> Column:
+    """Orders the reviews of one order: the greatest is the latest (NULL dates first; ties: greatest id, then score)."""
+    return F.struct(
         F.col("review_creation_date").isNotNull().alias("dated"),
         F.col("review_creation_date").alias("created"),
         F.col("review_id").alias("rid"),
         F.col("review_score").alias("score"),
-    )).alias("best")
-    return stg_reviews.groupBy("order_id").agg(best).select(
+    )
+
+
+def latest_review_per_order(stg_reviews: DataFrame) -> DataFrame:
+    """The latest review of each order."""
+    return stg_reviews.groupBy("order_id").agg(F.max(review_place()).alias("best")).select(
         "order_id",
         F.col("best.score").alias("review_score"),
         F.col("best.created").alias("review_creation_date"),
@@ -189,12 +193,14 @@ def fct_delivery_performance_order_grain(delays: DataFrame, stg_reviews: DataFra
                                          stg_payments: DataFrame) -> DataFrame:
     """The delivery fact at one row per delivered, reviewed order."""
     reviewed = delays.join(latest_review_per_order(stg_reviews), "order_id", "inner")
-    joined = (
-        reviewed.join(summary, "order_id", "left")
-        .join(payment_per_order(stg_payments), "order_id", "left")
-        .join(one_row_per_customer(customers), "customer_id", "left")
-    )
-    return _fact_columns(joined)
+    return _fact_columns(with_order_details(reviewed, customers, summary, stg_payments))
+
+
+def with_order_details(orders: DataFrame, customers: DataFrame, summary: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Orders, one row each, with their items, payment and customer."""
+    return (orders.join(summary, "order_id", "left")
+            .join(payment_per_order(stg_payments), "order_id", "left")
+            .join(one_row_per_customer(customers), "customer_id", "left"))
 
 
 def build_relations(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -22,6 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwise.session import work_dir
+
 MIN_BUCKETS = 256
 MAX_BUCKETS = 65_536
 
@@ -157,6 +159,23 @@ def hash_positions(distinct_rows: DataFrame, hash_col: str, count_col: str, by=(
     )
 
 
+def gapless_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with ``name``, each row's place from 1 in the given order of all rows.
+
+    Rows are range-partitioned by the order; every partition numbers its own and adds
+    what the partitions before it hold, so no task sees more than its range.
+    """
+    work_dir(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row per partition.
+    counts = ranged.groupBy("_part").count()
+    before = counts.select("_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + F.col("_place")).drop("_part", "_place", "_before"))
+
+
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times, spreading large counts over many tasks.
 

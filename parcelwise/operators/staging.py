@@ -1,7 +1,7 @@
 """Staging: one cleaned, typed relation per raw table.
 
 Staging never filters or deduplicates; it trims spaces, fixes case, casts
-numbers and parses wall-clock times.  Money and product measures become
+numbers and parses wall-clock times; columns named in ``keep`` pass unchanged.  Money and product measures become
 ``decimal(18,2)`` (rounded half up), times become zone-less timestamps.
 """
 
@@ -23,9 +23,10 @@ def _money(name: str):
     return F.col(name).cast(MONEY).alias(name)
 
 
-def stage_customers(shoppers: DataFrame) -> DataFrame:
+def stage_customers(shoppers: DataFrame, *keep: str) -> DataFrame:
     """Customer accounts with a typed zip prefix, lower-case city and upper-case state."""
     return shoppers.select(
+        *keep,
         "customer_id",
         "customer_unique_id",
         F.col("customer_zip_code_prefix").cast("int").alias("customer_zip_code_prefix"),
@@ -34,10 +35,11 @@ def stage_customers(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def stage_sellers(merchants: DataFrame) -> DataFrame:
+def stage_sellers(merchants: DataFrame, *keep: str) -> DataFrame:
     """Sellers; ``seller_name`` is optional in the input and passed through."""
     name = F.col("seller_name") if "seller_name" in merchants.columns else F.lit(None).cast("string")
     return merchants.select(
+        *keep,
         "seller_id",
         name.alias("seller_name"),
         F.col("seller_zip_code_prefix").cast("int").alias("seller_zip_code_prefix"),
@@ -46,9 +48,10 @@ def stage_sellers(merchants: DataFrame) -> DataFrame:
     )
 
 
-def stage_products(products: DataFrame) -> DataFrame:
+def stage_products(products: DataFrame, *keep: str) -> DataFrame:
     """Products with a cleaned category and two-decimal weight and dimensions."""
     return products.select(
+        *keep,
         "product_id",
         F.lower(spaces_trimmed(F.col("product_category_name"))).alias("product_category_name"),
         _money("product_weight_g"),
@@ -58,9 +61,10 @@ def stage_products(products: DataFrame) -> DataFrame:
     )
 
 
-def stage_orders(orders: DataFrame) -> DataFrame:
+def stage_orders(orders: DataFrame, *keep: str) -> DataFrame:
     """Orders with a cleaned status and the five life-cycle times parsed."""
     return orders.select(
+        *keep,
         "order_id",
         "customer_id",
         F.lower(spaces_trimmed(F.col("order_status"))).alias("order_status"),
@@ -72,9 +76,10 @@ def stage_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def stage_order_items(lines: DataFrame) -> DataFrame:
+def stage_order_items(lines: DataFrame, *keep: str) -> DataFrame:
     """Order items with an int item number and two-decimal price and freight."""
     return lines.select(
+        *keep,
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
         "product_id",
@@ -84,9 +89,10 @@ def stage_order_items(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_payments(payments: DataFrame) -> DataFrame:
+def stage_payments(payments: DataFrame, *keep: str) -> DataFrame:
     """Payments with a cleaned type, int instalments and a two-decimal value."""
     return payments.select(
+        *keep,
         "order_id",
         F.lower(spaces_trimmed(F.col("payment_type"))).alias("payment_type"),
         F.col("payment_installments").cast("int").alias("payment_installments"),
@@ -94,9 +100,10 @@ def stage_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def stage_reviews(reviews: DataFrame) -> DataFrame:
+def stage_reviews(reviews: DataFrame, *keep: str) -> DataFrame:
     """Reviews with an int score and the creation date parsed."""
     return reviews.select(
+        *keep,
         "order_id",
         "review_id",
         F.col("review_score").cast("int").alias("review_score"),

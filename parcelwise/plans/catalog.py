@@ -44,13 +44,14 @@ class OrderData:
         found = cls._shared.get(key)
         if found is None:
             found = super().__new__(cls)
-            found._init(spark, raw_dir)
+            found._init(spark, raw_dir, key[2])
             cls._shared = {k: v for k, v in cls._shared.items() if k[:2] != key[:2]}
             cls._shared[key] = found
         return found
 
-    def _init(self, spark: SparkSession, raw_dir: str):
+    def _init(self, spark: SparkSession, raw_dir: str, state: str):
         self.spark = spark
+        self.state = state
         self.raw_dir = raw_dir.rstrip("/")
         self._materialized: dict[str, DataFrame] = {}
 

@@ -85,15 +85,15 @@ def training_frame(data: OrderData) -> DataFrame:
 def store_split(data: OrderData, store: ModelStore) -> DataFrame:
     """Compute, store (as a new version) and read back the stratified split of the training frame."""
     split = sampling.stratified_split(training_frame(data), S.LABEL, TEST_SIZE, SEED)
-    path = store.fresh("split")
+    path = f"{store.fresh('split')}-{data.state}"
     split.write.mode("errorifexists").parquet(path)
     return data.spark.read.parquet(path)
 
 
 def stored_split(data: OrderData, store: ModelStore) -> DataFrame:
-    """The newest stored split, computing one when none exists."""
+    """The stored split of the raw tables as they are now, computing one when they have changed or none exists."""
     path = store.latest("split")
-    if path:
+    if path and path.endswith(data.state):
         return data.spark.read.parquet(path)
     return store_split(data, store)
 
@@ -154,9 +154,13 @@ def record_run(spark: SparkSession, path: str, name: str, params: dict, quality:
 
 def train_delay_model(spark: SparkSession, raw_dir: str, trees: int = TREES) -> DataFrame:
     """Split, fit both candidates, keep the best held-out F1, save it and its baseline."""
-    data = OrderData(spark, raw_dir)
     store = ModelStore(spark, raw_dir)
-    split = store_split(data, store)
+    return train_on_split(store_split(OrderData(spark, raw_dir), store), store, trees)
+
+
+def train_on_split(split: DataFrame, store: ModelStore, trees: int = TREES) -> DataFrame:
+    """Fit both candidates on a stored split, keep the best held-out F1, save it and its baseline in ``store``."""
+    spark = split.sparkSession
     train, test = _side(split, "train"), _side(split, "test")
     cands = Candidates(train, trees)
 

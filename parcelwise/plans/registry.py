@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from parcelwise.plans import jobs, modeling, monitoring
+from parcelwise.plans import jobs, modeling, monitoring, upkeep
 from parcelwise.plans import queries as Q
 
 JOBS = {
@@ -81,4 +81,7 @@ JOBS = {
     "seller_snapshot": jobs.seller_snapshot,
     "training_snapshot": jobs.training_snapshot,
     "refresh_all": jobs.refresh_all,
+    "refresh_repaired_tables": upkeep.refresh_repaired_tables,
+    "update_delivery_mart": upkeep.update_delivery_mart,
+    "prioritise_open_orders": upkeep.prioritise_open_orders,
 }
