@@ -109,23 +109,27 @@ def _p_values(method: pd.Series, stat: pd.Series, dof: pd.Series) -> pd.Series:
 
 # ----------------------------------------------------------------- statistics
 
-def _long(df: DataFrame, columns, side: int) -> DataFrame:
+def _long(df: DataFrame, columns, side: int, by=()) -> DataFrame:
     fields = {f.name: f.dataType for f in df.schema.fields}
     parts = []
     for c in columns:
         numeric = isinstance(fields[c], NumericType)
         parts += [F.lit(c), F.col(c).cast("string"),
                   F.col(c).cast("double") if numeric else F.lit(None).cast("double")]
-    return df.select(F.stack(F.lit(len(columns)), *parts).alias("column_name", "value", "num")) \
+    return df.select(*by, F.stack(F.lit(len(columns)), *parts).alias("column_name", "value", "num")) \
         .filter(F.col("value").isNotNull()).withColumn("side", F.lit(side))
 
 
 def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
                  large_baseline: int = LARGE_BASELINE, max_discrete: int = MAX_DISCRETE_VALUES,
                  distance_threshold: float = DISTANCE_THRESHOLD, p_threshold: float = P_THRESHOLD,
-                 ) -> DataFrame:
+                 by: str | None = None) -> DataFrame:
     """``(column_name, method, score, threshold, drifted)`` per shared column, in baseline order.
 
+    With ``by``, a column of ``current``, the rows of each of its values (a few, such as weeks) are
+    compared with the baseline by themselves, and the result starts with that column.  All are
+    computed together; of the baseline only the distinct values with their counts meet each one.
+
     Where a side has no values of a column, the score is NULL and the column has not drifted.
     """
     if columns is None:
@@ -133,45 +137,56 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
     columns = list(columns)
     text_cols = [f.name for f in baseline.schema.fields
                  if f.name in columns and not isinstance(f.dataType, NumericType)]
-    long = _long(baseline.select(*columns), columns, 0).unionByName(_long(current.select(*columns), columns, 1))
-
-    counts = long.groupBy("column_name", "value").agg(
-        F.count_if(F.col("side") == 0).alias("c0"), F.count_if(F.col("side") == 1).alias("c1"),
-        F.first("num", ignorenulls=True).alias("num"))
-    sizes = counts.groupBy("column_name").agg(
+    keys = [*([by] if by else []), "column_name"]
+    if by:
+        known = _long(baseline.select(*columns), columns, 0)
+        live = _long(current.select(by, *columns).where(F.col(by).isNotNull()), columns, 1, [by])
+        parts = current.agg(F.collect_set(by)).scalar()
+        value = F.first("num", ignorenulls=True).alias("num")
+        base = known.groupBy("column_name", "value").agg(F.count("*").alias("c0"), value)
+        counts = (base.select(F.explode(parts).alias(by), "*", F.lit(0).alias("c1"))
+                  .unionByName(live.groupBy(*keys, "value").agg(F.count("*").alias("c1"), value).withColumn("c0", F.lit(0)))
+                  .groupBy(*keys, "value").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"), value))
+    else:
+        known = _long(baseline.select(*columns), columns, 0)
+        long = known.unionByName(_long(current.select(*columns), columns, 1))
+        counts = long.groupBy("column_name", "value").agg(
+            F.count_if(F.col("side") == 0).alias("c0"), F.count_if(F.col("side") == 1).alias("c1"),
+            F.first("num", ignorenulls=True).alias("num"))
+    sizes = counts.groupBy(*keys).agg(
         F.sum("c0").alias("n0"), F.sum("c1").alias("n1"), F.count(F.lit(1)).alias("n_values"),
         F.count_if(F.col("c0") > 0).alias("base_values"),
         F.count_if((F.col("c0") == 0) & (F.col("c1") > 0)).alias("unseen"))
 
     # Discrete statistics from the per-value counts.
-    shared = counts.join(sizes, "column_name")
+    shared = counts.join(sizes, keys)
     p = F.try_divide("c0", "n0")
     q = F.try_divide("c1", "n1")
     m = (p + q) / 2
     expected = F.col("n1") * p
     # The z-test compares the share of one value (the largest) between the sides.
     top = F.max(F.struct("value", "c0", "c1"))
-    discrete = shared.groupBy("column_name").agg(
+    discrete = shared.groupBy(*keys).agg(
         F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.sum(_kl_term(p, m)) + 0.5 * F.sum(_kl_term(q, m)))).alias("js"),
         F.sum(F.when(F.col("c0") > 0, F.try_divide((F.col("c1") - expected) ** 2, expected))).alias("chi2"),
         top.alias("_top"),
-    ).select("column_name", "js", "chi2", F.col("_top.c0").alias("x0"), F.col("_top.c1").alias("x1"))
+    ).select(*keys, "js", "chi2", F.col("_top.c0").alias("x0"), F.col("_top.c1").alias("x1"))
 
     # Continuous statistics from running counts over sorted distinct values.
-    numeric = counts.filter(F.col("num").isNotNull()).select("column_name", "num", "c0", "c1")
-    ranks = value_prefix_sums(numeric, "num", {"a": F.col("c0"), "b": F.col("c1")}, by=["column_name"],
+    numeric = counts.filter(F.col("num").isNotNull()).select(*keys, "num", "c0", "c1")
+    ranks = value_prefix_sums(numeric, "num", {"a": F.col("c0"), "b": F.col("c1")}, by=keys,
                               with_next=True)
     fa = F.try_divide(F.col("a_before") + F.col("a"), F.col("a_total"))
     fb = F.try_divide(F.col("b_before") + F.col("b"), F.col("b_total"))
     gap = F.abs(fa - fb)
-    continuous = ranks.groupBy("column_name").agg(
+    continuous = ranks.groupBy(*keys).agg(
         F.max(gap).alias("ks_d"),
         F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("num")))).alias("w1"),
     )
-    spread = long.filter((F.col("side") == 0) & F.col("num").isNotNull()).groupBy("column_name").agg(
+    spread = known.filter(F.col("num").isNotNull()).groupBy("column_name").agg(
         F.stddev_pop("num").alias("sd0"))
 
-    stats = (sizes.join(discrete, "column_name", "left").join(continuous, "column_name", "left")
+    stats = (sizes.join(discrete, keys, "left").join(continuous, keys, "left")
              .join(spread, "column_name", "left"))
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
     is_discrete = is_text | (F.col("n_values") <= max_discrete)
@@ -203,8 +218,8 @@ def column_drift(baseline: DataFrame, current: DataFrame, columns=None,
     threshold = F.when(distance, F.lit(distance_threshold)).otherwise(F.lit(p_threshold))
     drifted = both & F.when(distance, score >= threshold).otherwise(score < threshold)
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return tested.select("column_name", "method", score.alias("score"), threshold.alias("threshold"),
-                         drifted.alias("drifted"), order.alias("_pos")).orderBy("_pos").drop("_pos")
+    return tested.select(*keys, "method", score.alias("score"), threshold.alias("threshold"),
+                         drifted.alias("drifted"), order.alias("_pos")).orderBy(*keys[:-1], "_pos").drop("_pos")
 
 
 def _kl_term(a, m):

@@ -74,6 +74,8 @@ JOBS = {
     "drift_by_purchase_period": monitoring.drift_by_purchase_period,
     "dataset_drift_by_purchase_period": monitoring.dataset_drift_by_purchase_period,
     "drift_requests_vs_history": monitoring.drift_requests_vs_history,
+    "score_drift_by_week": monitoring.score_drift_by_week,
+    "drift_open_orders": monitoring.drift_open_orders,
     "ingest_raw_tables": jobs.ingest_raw_tables,
     "build_marts": jobs.build_marts,
     "build_dashboard_snapshots": jobs.build_dashboard_snapshots,

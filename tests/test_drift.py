@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
+from parcelwise import schemas as S
 from parcelwise.operators.drift import _ks_sf, _upper_gamma_regularized, column_drift, dataset_drift
+from parcelwise.plans import modeling, monitoring
 
 
 def _table(spark, n, shift=0.0, seed=1, cats=("a", "b", "c")):
@@ -53,3 +57,34 @@ def test_small_baseline_tests(spark):
                                                                   cats=("a", "b", "z"))).collect()}
     assert moved["x"].drifted and moved["x"].score < 1e-6
     assert moved["c"].drifted and moved["c"].score == 0.0  # a value unseen in the baseline
+
+
+def test_groups_are_each_compared_alone(spark):
+    for size in (300, 1500):
+        base = _table(spark, size, seed=6)
+        weeks = [_table(spark, 200, seed=7), _table(spark, 90, shift=3.0, seed=8, cats=("a", "z")), base]
+        every = weeks[0].withColumn("week", F.lit(0))
+        for i in (1, 2):
+            every = every.union(weeks[i].withColumn("week", F.lit(i)))
+        together = column_drift(base, every, ["x", "c", "flag", "k"], by="week").collect()
+        alone = [(i, *r) for i, week in enumerate(weeks) for r in column_drift(base, week).collect()]
+        assert [(r[0], r[1], r[2], r[5]) for r in together] == [(a[0], a[1], a[2], a[5]) for a in alone]
+        assert all(math.isclose(r[3], a[3], rel_tol=1e-9, abs_tol=1e-12) for r, a in zip(together, alone))
+    assert column_drift(base, every.limit(0), ["x", "c"], by="week").collect() == []
+
+
+def test_drift_against_the_saved_baseline(spark, sf0001):
+    if not modeling.ModelStore(spark, sf0001).has_model():
+        modeling.train_delay_model(spark, sf0001, trees=2)
+    weeks = monitoring.score_drift_by_week(spark, sf0001).collect()
+    valid = modeling.validate_score_requests(spark, sf0001).where("valid")
+    sizes = {r["week_start"]: r["n_requests"] for r in weeks}
+    assert sum(sizes.values()) == valid.count() and len(weeks) == 11 * len(sizes)
+    assert all(day.weekday() == 0 for day in sizes)
+    for day in sizes:
+        own = [r for r in weeks if r["week_start"] == day]
+        assert {r["dataset_drift"] for r in own} == {2 * sum(r["drifted"] for r in own) >= 11}
+    orders = monitoring.drift_open_orders(spark, sf0001).collect()
+    assert [r["column_name"] for r in orders] == list(S.FEATURES) and orders[0]["n_current"] > 0
+    base = monitoring.saved_baseline(spark, sf0001)
+    assert column_drift(base, base, list(S.FEATURES)).where("drifted").isEmpty()
