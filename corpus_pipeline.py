@@ -39,16 +39,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
 
 
+def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns a stage works on and all but the text in one, so that no name clashes with the stage's own."""
+    return docs.select(*used, "text", F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("_row"))
+
+
+def _unwrapped(found: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    return _with_length(found.select(*(F.col(text).alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns)), columns)
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    found = secrets.find_secrets(docs, secrets.fit_secrets(docs), keep=others)
-    return _with_length(found.withColumnRenamed("redacted", "text"), docs.columns)
+    found = secrets.find_secrets(_wrapped(docs, "doc_id"), secrets.fit_secrets(docs), keep=("_row",))
+    return _unwrapped(found, "redacted", docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources mixed to their target weights, in training order."""
-    return _with_length(mixing.mixed_documents(docs), docs.columns)
+    return _unwrapped(mixing.mixed_documents(_wrapped(docs, "doc_id", "source")), "text", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
