@@ -24,3 +24,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert seen["secrets"][102].startswith("[secret]")
     assert set(seen["mixing"]) <= clean | {102}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0
+
+
+def test_extra_columns_with_the_names_of_results_survive(spark, tmp_path):
+    names = ["spans", "redacted", "mix", "score", "kept"]
+    docs = spark.createDataFrame([(i, f"some words {i}", "en", f"s{i % 2}", 12, *(f"{n}{i}" for n in names)) for i in range(40)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
