@@ -179,12 +179,13 @@ def delay_rate_alert(fact: DataFrame, max_rate: float = 0.15) -> DataFrame:
     return fact.agg(rate.alias("delay_rate")).withColumn("alert", F.col("delay_rate") > max_rate)
 
 
-def top_sellers(sellers: DataFrame, k: int = 10) -> DataFrame:
+def top_sellers(sellers: DataFrame, k: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` highest revenues (NULL last, ties by id) with a display label.
 
     The label is decided after the cut: if none of the kept sellers has a
     name, every label is ``Vendedor <first 6 of id>``; otherwise a missing
     name becomes the bare six characters.  A missing state shows as ``N/D``.
+    Columns named in ``keep`` follow.
     """
     order = [F.col("total_revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last()]
     top = sellers.orderBy(*order).limit(k)
@@ -198,7 +199,7 @@ def top_sellers(sellers: DataFrame, k: int = 10) -> DataFrame:
         "seller_id",
         label.alias("seller_label"),
         F.coalesce(F.col("seller_state"), F.lit("N/D")).alias("seller_state"),
-        "total_revenue",
+        "total_revenue", *keep,
     ).orderBy("position")
 
 
@@ -270,7 +271,6 @@ def cohort_ltv(fact: DataFrame, customer_key: str = "customer_id") -> DataFrame:
     ).orderBy(F.col("cohort_month").asc_nulls_last(), F.col("month_number").asc_nulls_last())
 
 
-def with_person_key(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows with the account's person id; rows of unknown accounts drop out."""
-    person = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
-    return fact.join(person, "customer_id", "inner")
+def with_person_key(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fact rows with the account's person id; ``accounts`` has one row each, and rows of unknown ones drop out."""
+    return fact.join(accounts.select("customer_id", "customer_unique_id"), "customer_id", "inner")

@@ -183,24 +183,27 @@ def payment_per_order(stg_payments: DataFrame) -> DataFrame:
 def one_row_per_customer(customers: DataFrame) -> DataFrame:
     """One row per account; repeated extract rows of an account are identical."""
     first = F.min(F.struct("customer_state", "customer_city")).alias("c")
-    return customers.groupBy("customer_id").agg(first).select(
-        "customer_id", F.col("c.customer_state").alias("customer_state"),
-        F.col("c.customer_city").alias("customer_city"))
+    return customers.groupBy("customer_id").agg(first, F.min("customer_unique_id").alias("customer_unique_id")).select(
+        "customer_id", "customer_unique_id", "c.*")
 
 
 def fct_delivery_performance_order_grain(delays: DataFrame, stg_reviews: DataFrame,
-                                         customers: DataFrame, summary: DataFrame,
+                                         accounts: DataFrame, summary: DataFrame,
                                          stg_payments: DataFrame) -> DataFrame:
     """The delivery fact at one row per delivered, reviewed order."""
     reviewed = delays.join(latest_review_per_order(stg_reviews), "order_id", "inner")
-    return _fact_columns(with_order_details(reviewed, customers, summary, stg_payments))
+    return _fact_columns(with_order_details(reviewed, accounts, summary, stg_payments))
 
 
-def with_order_details(orders: DataFrame, customers: DataFrame, summary: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Orders, one row each, with their items, payment and customer."""
+def with_order_details(orders: DataFrame, accounts: DataFrame, summary: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Orders, one row each, with their items, payment and customer.
+
+    ``accounts`` has one row per account.  Read from a stored table it leaves Spark
+    free to split the orders of one very active account over several tasks.
+    """
     return (orders.join(summary, "order_id", "left")
             .join(payment_per_order(stg_payments), "order_id", "left")
-            .join(one_row_per_customer(customers), "customer_id", "left"))
+            .join(accounts.drop("customer_unique_id"), "customer_id", "left"))
 
 
 def build_relations(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -216,6 +219,7 @@ def build_relations(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "int_order_items_enriched": items,
         "order_item_summary": summary,
         "dim_customers": customers,
+        "accounts": one_row_per_customer(customers),
         "dim_sellers": dim_sellers(staged["stg_sellers"]),
         "fct_order_items": items,
         "fct_seller_performance": fct_seller_performance(items),

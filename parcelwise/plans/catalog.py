@@ -90,6 +90,11 @@ class OrderData:
             self._materialized[name] = self.spark.read.parquet(path)
         return self._materialized[name]
 
+    @property
+    def accounts(self) -> DataFrame:
+        """One stored row per customer account, for joins with orders."""
+        return self.materialized("accounts")
+
     @property
     def fact(self) -> DataFrame:
         return self.materialized("fct_delivery_performance")
@@ -99,7 +104,7 @@ class OrderData:
         st = self.staged
         rel = self.relations
         return marts.fct_delivery_performance_order_grain(
-            rel["int_orders_with_delivery_delay"], st["stg_order_reviews"], rel["dim_customers"],
+            rel["int_orders_with_delivery_delay"], st["stg_order_reviews"], self.accounts,
             rel["order_item_summary"], st["stg_order_payments"])
 
     @property

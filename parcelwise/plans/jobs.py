@@ -120,25 +120,25 @@ def write_snapshot(df: DataFrame, path: str) -> None:
                                            ignoreTrailingWhiteSpace=False).csv(path)
 
 
-def _snapshot_dir(spark: SparkSession, raw_dir: str) -> str:
+def snapshot_dir(spark: SparkSession, raw_dir: str) -> str:
     return f"{warehouse_for(spark, raw_dir).root}/snapshots"
 
 
 def delivery_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = delivery_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/delivery_snapshot"))
+    write_snapshot(df, new_version(f"{snapshot_dir(spark, raw_dir)}/delivery_snapshot"))
     return df
 
 
 def seller_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = seller_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/seller_snapshot"))
+    write_snapshot(df, new_version(f"{snapshot_dir(spark, raw_dir)}/seller_snapshot"))
     return df
 
 
 def training_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = training_snapshot_frame(OrderData(spark, raw_dir))
-    write_snapshot(df, new_version(f"{_snapshot_dir(spark, raw_dir)}/training_snapshot"))
+    write_snapshot(df, new_version(f"{snapshot_dir(spark, raw_dir)}/training_snapshot"))
     return df
 
 
@@ -170,7 +170,7 @@ def snapshot_summary(orders: DataFrame, delivery: DataFrame) -> DataFrame:
 def build_dashboard_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the three snapshots and summarise the delivery snapshot per bucket."""
     data = OrderData(spark, raw_dir)
-    folder = _snapshot_dir(spark, raw_dir)
+    folder = snapshot_dir(spark, raw_dir)
     write_snapshot(delivery_snapshot_frame(data), new_version(f"{folder}/delivery_snapshot"))
     write_snapshot(seller_snapshot_frame(data), new_version(f"{folder}/seller_snapshot"))
     write_snapshot(training_snapshot_frame(data), new_version(f"{folder}/training_snapshot"))

@@ -155,7 +155,7 @@ def cohort_ltv(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_ltv_by_person(spark: SparkSession, raw_dir: str) -> DataFrame:
     data = _data(spark, raw_dir)
-    return A.cohort_ltv(A.with_person_key(data.fact, data["dim_customers"]), "customer_unique_id")
+    return A.cohort_ltv(A.with_person_key(data.fact, data.accounts), "customer_unique_id")
 
 
 # ------------------------------------------------------------- data checks

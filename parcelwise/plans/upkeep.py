@@ -71,7 +71,7 @@ class DeliveryMart:
 
 def delivery_mart(data: OrderData, root: str) -> DeliveryMart:
     """An empty mart over the delivered orders of an extract, which are joined once and stored."""
-    orders = marts.with_order_details(data.relations["int_orders_with_delivery_delay"], data.relations["dim_customers"],
+    orders = marts.with_order_details(data.relations["int_orders_with_delivery_delay"], data.accounts,
                                       data.relations["order_item_summary"], data.staged["stg_order_payments"])
     path = new_version(f"{root}/orders")
     orders.select(*(c for c in S.FACT_COLUMNS if c != "review_score")).write.parquet(path)
@@ -204,7 +204,7 @@ def open_order_features(data: OrderData) -> DataFrame:
         "order_id", "customer_id", "order_estimated_delivery_date",
         days_between(F.col("order_estimated_delivery_date"), purchase).alias("estimated_delivery_days"),
         F.month(purchase).cast("int").alias("purchase_month"), weekday_sunday_zero(purchase).alias("purchase_day_of_week"))
-    return (marts.with_order_details(timed, data.relations["dim_customers"], data.relations["order_item_summary"],
+    return (marts.with_order_details(timed, data.accounts, data.relations["order_item_summary"],
                                      data.staged["stg_order_payments"])
             .withColumn("order_total_value", F.col("order_total_value").cast("double"))
             .select("order_id", "order_estimated_delivery_date", *S.FEATURES))

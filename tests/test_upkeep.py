@@ -58,7 +58,7 @@ def test_mart_equals_a_full_build_after_each_batch_and_ignores_repeats(spark, sf
         new, _ = mart.apply(rows)
         assert new > 0 and mart.apply(rows) == (0, 0)
         whole = upkeep.marts.fct_delivery_performance_order_grain(
-            data.relations["int_orders_with_delivery_delay"], reviews.where(F.col("batch") <= batch), data.relations["dim_customers"],
+            data.relations["int_orders_with_delivery_delay"], reviews.where(F.col("batch") <= batch), data.accounts,
             data.relations["order_item_summary"], data.staged["stg_order_payments"])
         now = mart.rows()
         assert now.exceptAll(whole).isEmpty() and whole.exceptAll(now).isEmpty()
