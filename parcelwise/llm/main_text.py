@@ -14,6 +14,7 @@ as something else (menus, forms, adverts, comments, ...).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,12 +38,17 @@ OTHER_NAMES = set("ad ads advert advertisement adverts advertising banner sponso
 # Of these, names that may as well be what a section is about; they only mark parts without prose.
 TOPICS = set("social search discussion related recommended header navigation notice notices notification alert banner "
              "promotion share sharing menu consent".split())
+# Topics only as part of a longer name: "notice-of-1848" may be a section's subject, "notice-box" is a notice.
+PLAIN = set("notice notices notification alert banner promotion share sharing menu consent".split())
+BOXES = set("box bar block wrapper wrap container content inner outer area panel section message text button buttons list item".split())
 # Parts that can be longer than the article and hold article elements of their own.
 REPLIES = set("comment comments disqus replies respond related recommended cookie cookies consent".split())
 # "has-sidebar" describes what is around an element, not the element.
 STATES = {"has", "with", "without", "no"}
 WHOLE = {"html", "body", "article", "main"}
 _NAME = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+# Elements nested deeper count as part of the one at this depth, as in browsers.
+DEPTH = 512
 # Spread of the smoothing in lines, and share of the content cluster a region must hold.
 SPREAD, REGION_SHARE = 1.0, 0.8
 # Prose has a line of so many characters, and at most this share of its text in links.
@@ -50,12 +56,17 @@ PROSE_LINE, PROSE_LINKS = 80, 0.2
 
 
 def _other_names(tag: str, attrs) -> set[str]:
-    """Words in class, id and role that mark an element as something other than article text."""
+    """Words in class, id and role that mark an element as something other than article text.
+
+    An empty word among them says that one of the names can't be a topic.
+    """
     found = set()
     for key, value in attrs:
         for name in (value or "").split() if key in ("class", "id", "role") else ():
             words = [w.lower() for w in _NAME.split(name)]
             words = words[:next((i for i, w in enumerate(words) if w in STATES), None)]
+            if PLAIN.intersection(words) and OTHER_NAMES.union(BOXES).issuperset(filter(None, words)):
+                found.add("")
             # A role is no topic.
             found |= {f"role {w}" if key == "role" else w for w in words if w in OTHER_NAMES}
     return found - {"header"} if tag == "header" else found
@@ -78,23 +89,26 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, hidden
         self.lines: list[Line] = []
         self.pieces: list[str] = []
+        self.tagged: Counter[str] = Counter()  # open elements by tag
         self.named: dict[int, set[str]] = {}  # elements whose names mark other parts
         self.marked: dict[int, tuple[str, tuple[int, ...]]] = {}  # article and main elements with their paths
-        self.tags = self.elements = self.articles = self.links = self.linked = 0
+        self.tags = self.elements = self.links = self.linked = 0
         self.in_link = False
 
+    def _path(self) -> tuple[int, ...]:
+        return tuple(number for _, number, _ in self.open[:DEPTH])
+
     def _end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             if not self.open[-1][2]:
-                self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open), self.links, self.linked,
-                                       any(tag == "h1" for tag, _, _ in self.open)))
+                self.lines.append(Line(text, self.tags, self._path(), self.links, self.linked, self.tagged["h1"] > 0))
             self.tags = 0
         self.pieces, self.links, self.linked = [], 0, 0
 
     def _hides(self, tag: str, attrs) -> bool:
         # A header inside an article belongs to it; elsewhere it is the site's.
-        if tag in OTHER or tag == "header" and not self.articles:
+        if tag in OTHER or tag == "header" and not (self.tagged["article"] or self.tagged["main"]):
             return True
         return tag not in WHOLE and any(k == "hidden" for k, _ in attrs)
 
@@ -114,25 +128,26 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
-            self.open.pop()
+            self.tagged[self.open.pop()[0]] -= 1
         self.elements += 1
-        self.articles += tag in ("article", "main")
+        self.tagged[tag] += 1
         self.open.append((tag, self.elements, self.open[-1][2] or hides))
         if names:
             self.named[self.elements] = names
         if tag in ("article", "main") and not self.open[-1][2]:
-            self.marked[self.elements] = tag, tuple(number for _, number, _ in self.open)
+            self.marked[self.elements] = tag, self._path()
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag == "a":
             self.in_link = False
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
-        if at is None:
+        if not self.tagged[tag]:
             return
         self._end_line()
-        self.articles -= sum(t in ("article", "main") for t, _, _ in self.open[at:])
-        del self.open[at:]
+        closed = None
+        while closed != tag:
+            closed = self.open.pop()[0]
+            self.tagged[closed] -= 1
 
     def handle_data(self, data):
         self.pieces.append(data)
@@ -167,7 +182,7 @@ def _article_lines(page: _Lines) -> list[Line]:
                  and sum(line.linked for line in inside[number]) <= PROSE_LINKS * size)
         if not kept and not (names <= TOPICS and prose):
             hidden.add(number)
-    return [line for line in page.lines if hidden.isdisjoint(line.path)] or page.lines
+    return [line for line in page.lines if hidden.isdisjoint(line.path)]
 
 
 def main_blocks(html: str | None) -> list[str]:
@@ -203,11 +218,14 @@ def _widened(lines: list[Line], core: int, marked: dict[int, tuple[str, tuple[in
     if around:
         return [line for line in lines if around[0] in line.path]
     kept = {i for i, line in enumerate(lines) if core in line.path}
+    # Lines by the depth at which they leave the path to the core.
+    leaving: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        leaving.setdefault(next((d for d, (a, b) in enumerate(zip(path, line.path)) if a != b), min(len(path), len(line.path))), []).append(i)
     for depth in range(len(path) - 2, -1, -1):
         parts: dict[object, list[int]] = {}
-        for i, line in enumerate(lines):
-            if path[depth] in line.path and path[depth + 1] not in line.path:
-                parts.setdefault(line.path[depth + 1] if len(line.path) > depth + 1 else ("text", i), []).append(i)
+        for i in leaving.get(depth + 1, ()):
+            parts.setdefault(lines[i].path[depth + 1] if len(lines[i].path) > depth + 1 else ("text", i), []).append(i)
         text = [part for part in parts.values() if not _is_menu([lines[i] for i in part])]
         whole = len(text) == len(parts)
         # Beside a menu only the rest of a single long paragraph, or a headline with its lead, is still the article's.

@@ -15,16 +15,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Texts with a blank run from this length on go to the slower encoder, as the run exhausts the faster one's stack.
+LONG_BLANK = 100_000
 # How byte-level tokenizers split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANKS = re.compile(r"\s{64,}")
 
 
 class ByteEncoder:
@@ -45,9 +51,18 @@ class ByteEncoder:
         byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
+        self.model = model
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def slower(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.model)
+
     def encode(self, text: str) -> bytes:
+        if len(text) >= LONG_BLANK and max(len(run) for run in _BLANKS.findall(text) or [""]) >= LONG_BLANK:
+            return np.array(self.slower.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 

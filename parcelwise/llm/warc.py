@@ -32,7 +32,9 @@ RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, pay
 # One read fetches records up to this far apart, and at most about this much.
 GAP, READ = 1 << 16, 1 << 23
 # A task reads records of one archive within a stretch of this many bytes.
-STRETCH = 1 << 25
+STRETCH = 1 << 23
+# Bytes of records that a task reads on average.
+TASK = 1 << 24
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -142,5 +144,7 @@ def read_records(index: DataFrame, folder: str | None = None) -> DataFrame:
                 yield _batch([_parse(zlib.decompress(data[o - begin:o - begin + n], 31)) for _, o, n in spans[at:last]], RECORD)
                 at = last
     placed = index.select("file", "record_offset", "record_length")
-    return (placed.repartition("file", F.floor(F.col("record_offset") / STRETCH))
+    # Index rows are small whatever they point to, so the number of tasks follows the bytes to read.
+    size = placed.agg(F.sum("record_length")).first()[0] or 0
+    return (placed.repartition(1 + size // TASK, "file", F.floor(F.col("record_offset") / STRETCH))
             .sortWithinPartitions("file", "record_offset").mapInArrow(run, RECORD))

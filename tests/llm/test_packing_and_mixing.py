@@ -119,3 +119,9 @@ def test_mix_reaches_targets(spark):
         words[r.source] += r.text.count("w")
     assert words == {s: n for s, n in taken.items() if n}
     assert plan_mix(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_long_blank_runs_get_the_ids_of_the_tokenizer_library(tokenizer):
+    encoder = ByteEncoder(tokenizer.to_str())
+    for text in ("a" + " " * 1_000_000 + "b", " \n\t" * 400_000, "x " * 50_000 + " " * 99_999):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -90,3 +90,18 @@ def test_records_come_back_from_the_archives(spark):
                     r.payload if r.payload is None else bytes(r.payload)) for r in got], key=key) == sorted(want, key=key)
     assert read_records(index.where("page_id = 8")).count() == 2
     assert read_records(write_archives(pages.limit(0))).count() == 0
+
+
+def test_notices_and_pages_without_an_article():
+    prose = "A long sentence of the article that goes on about one thing, and then about another one, for a while. " * 2
+    notice = "This shop is closed on all public holidays, and orders that arrive on such days are sent on the next one."
+    for name in ("notice", "alert", "share", "promotion", "notice-box"):
+        page = f'<body><div><p>{prose}</p><div class="{name}"><p>{notice}</p></div><p>{prose}</p></div></body>'
+        assert main_blocks(page) == [prose.strip()] * 2
+    assert len(main_blocks(f'<body><div><p>{prose}</p><div class="share-of-land"><p>{notice}</p></div><p>{prose}</p></div></body>')) == 3
+    assert main_blocks(f'<div class="newsletter"><p>Write to us.</p></div><div class="comments"><p>{notice}</p></div>') == []
+
+
+def test_deeply_nested_and_unclosed_elements_take_linear_time():
+    for page in ("<div>word " * 20_000, "<div>" * 20_000 + "word</b> " * 20_000, "<div>word " * 20_000 + "</div>" * 20_000):
+        assert " ".join(main_blocks(page)).count("word") == 20_000
