@@ -43,6 +43,33 @@ def test_viterbi_and_marginals_match_brute_force():
         assert np.allclose(S._marginals(emissions, steps)[0], want)
 
 
+def test_decoding_in_runs_equals_decoding_whole_texts():
+    rng = np.random.default_rng(4)
+    decoded = 0
+    for _ in range(300):
+        model = S.SecretModel({}, S._forbid(rng.normal(size=(3, 3))))
+        emissions = rng.normal(size=(12, 3)) * 4
+        got = [S.OUTSIDE] * 12
+        for first, last in model.open_runs(emissions):
+            tags = S.viterbi(emissions[first:last + 1], model.steps)
+            got[first:last + 1] = tags
+            decoded += last - first
+        assert got == S.viterbi(emissions, model.steps)
+    assert 0 < decoded < 300 * 12
+
+
+def test_field_tags_passphrases_and_secrets_with_symbols():
+    rng = random.Random(5)
+    words = "the parcel was late again because nobody at the depot had scanned it before noon on that day".split()
+    texts = [" ".join(rng.choice(words) for _ in range(60)) for _ in range(300)]
+    chains = [([t.split() for t in features], tags) for text in texts for features, tags in S._examples(text)]
+    model = S._fitted(chains, 12)
+    for text, secret in (("the pwd: correct-horse-battery was late", "correct-horse-battery"), ("the pwd: P@ssw0rd! was late", "P@ssw0rd!"),
+                         ("passphrase = qwmzkahgtrplxnvb and more", "qwmzkahgtrplxnvb")):
+        assert [text[a:b] for a, b, _ in S.tagged_spans(text, model)] == [secret]
+    assert not any(S.tagged_spans(text, model) for text in [*texts, "time: noon on that day", "", "!"])
+
+
 def test_field_finds_secrets_that_no_pattern_knows(spark):
     rng = random.Random(3)
     made_up = lambda n, of=string.ascii_letters + string.digits: "".join(rng.choice(of) for _ in range(n - 2)) + "7x"
