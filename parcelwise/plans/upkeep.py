@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,58 +25,74 @@ from parcelwise.sources.versions import new_version
 
 # ------------------------------------------------------- mart upkeep
 
+# Delivered orders in one bucket of the mart.
+BUCKET_ORDERS = 100_000
+
+
+def append_by_order(rows: DataFrame, path: str, buckets: int, *partitions: str) -> DataFrame:
+    """Add rows to the table stored at ``path``, dealt into buckets by order, and return the whole table.
+
+    Joins and groupings by order read such a table in place: only what they meet it with is shuffled.
+    """
+    # The version folder makes the name unique.
+    table = "_".join(path.rstrip("/").replace("-", "_").split("/")[-2:])
+    writer = rows.write.mode("append").format("parquet").option("path", path).bucketBy(buckets, "order_id")
+    (writer.partitionBy(*partitions) if partitions else writer).saveAsTable(table)
+    return rows.sparkSession.table(table)
+
+
 class DeliveryMart:
     """The order-grain delivery mart as a stored table that grows by batches of reviews.
 
     ``orders`` holds every delivered order with all columns of the mart but the score.
-    A batch appends the rows that it adds or changes, so its cost follows the orders that
-    it touches; readers take the newest row of each order.  A row remembers which review
-    it shows, and only a later review replaces it: applying a batch again appends nothing.
+    A batch appends the rows that it adds or changes, and both tables lie in buckets by
+    order, so what it shuffles and writes follows the orders that it touches; readers take
+    the newest row of each order.  A row remembers which review it shows, and only a later
+    review replaces it: applying a batch again appends nothing.
     """
 
-    def __init__(self, orders: DataFrame, root: str):
+    def __init__(self, orders: DataFrame, root: str, buckets: int):
         self.orders = orders
         self.root = root.rstrip("/")
-        self.parts: list[str] = []
-
-    def _stored(self) -> DataFrame | None:
-        return self.orders.sparkSession.read.parquet(*self.parts) if self.parts else None
-
-    def apply(self, reviews: DataFrame) -> tuple[int, int]:
-        """Take up staged reviews; returns how many orders are new to the mart and how many rows changed."""
-        touched = reviews.groupBy("order_id").agg(F.max(marts.review_place()).alias("best"))
-        stored = self._stored()
-        if stored is None:
-            known = touched.select("order_id", F.lit(None).cast(touched.schema["best"].dataType).alias("shown")).limit(0)
+        self.buckets = buckets
+        self.stored: DataFrame | None = None
+        self.batches = 0
+
+    def changes(self, reviews: DataFrame) -> DataFrame:
+        """The rows that staged reviews add to the mart or replace in it."""
+        touched = reviews.repartition(self.buckets, "order_id").groupBy("order_id").agg(F.max(marts.review_place()).alias("best"))
+        if self.stored is None:
+            later = touched.withColumn("shown", F.lit(None).cast(touched.schema["best"].dataType))
         else:
-            known = stored.join(touched.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(F.max("best").alias("shown"))
-        later = touched.join(known, "order_id", "left").where("shown IS NULL OR best > shown").select(
+            known = self.stored.join(touched.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(F.max("best").alias("shown"))
+            later = touched.join(known, "order_id", "left").where("shown IS NULL OR best > shown")
+        later = later.select(
             "order_id", "best", F.col("best.score").alias("review_score"), F.col("shown").isNull().alias("is_new"),
             (F.col("shown").isNotNull() & ~F.col("best.score").eqNullSafe(F.col("shown.score"))).alias("is_changed"))
-        rows = self.orders.join(later, "order_id").select(*S.FACT_COLUMNS, "best", "is_new", "is_changed")
-        part = new_version(self.root)
-        rows.write.mode("errorifexists").parquet(part)
-        done = rows.sparkSession.read.schema(rows.schema).parquet(part)
-        found = done.agg(F.count("*").alias("n"), F.count_if("is_new").alias("new"), F.count_if("is_changed").alias("changed")).first()
-        if found["n"]:
-            self.parts.append(part)
+        return self.orders.join(later, "order_id").select(*S.FACT_COLUMNS, "best", "is_new", "is_changed")
+
+    def apply(self, reviews: DataFrame) -> tuple[int, int]:
+        """Take up staged reviews; returns how many orders are new to the mart and how many rows changed."""
+        self.batches += 1
+        self.stored = append_by_order(self.changes(reviews).withColumn("batch", F.lit(self.batches)), self.root, self.buckets, "batch")
+        found = self.stored.where(F.col("batch") == self.batches).agg(F.count_if("is_new").alias("new"), F.count_if("is_changed").alias("changed")).first()
         return found["new"], found["changed"]
 
     def rows(self) -> DataFrame:
         """The mart as it is now, one row per delivered and reviewed order."""
-        stored = self._stored()
-        if stored is None:
+        if self.stored is None:
             return self.orders.withColumn("review_score", F.lit(None).cast("int")).select(*S.FACT_COLUMNS).limit(0)
-        return stored.groupBy("order_id").agg(F.max_by(F.struct(*S.FACT_COLUMNS), "best").alias("row")).select("row.*")
+        return self.stored.groupBy("order_id").agg(F.max_by(F.struct(*S.FACT_COLUMNS), "best").alias("row")).select("row.*")
 
 
 def delivery_mart(data: OrderData, root: str) -> DeliveryMart:
     """An empty mart over the delivered orders of an extract, which are joined once and stored."""
-    orders = marts.with_order_details(data.relations["int_orders_with_delivery_delay"], data.accounts,
-                                      data.relations["order_item_summary"], data.staged["stg_order_payments"])
-    path = new_version(f"{root}/orders")
-    orders.select(*(c for c in S.FACT_COLUMNS if c != "review_score")).write.parquet(path)
-    return DeliveryMart(data.spark.read.parquet(path), new_version(f"{root}/mart"))
+    delivered = data.relations["int_orders_with_delivery_delay"]
+    buckets = max(data.spark.sparkContext.defaultParallelism, math.ceil(delivered.count() / BUCKET_ORDERS))
+    orders = marts.with_order_details(delivered, data.accounts, data.relations["order_item_summary"], data.staged["stg_order_payments"])
+    # Dealt out first, so that each bucket is one file.
+    orders = orders.select(*(c for c in S.FACT_COLUMNS if c != "review_score")).repartition(buckets, "order_id")
+    return DeliveryMart(append_by_order(orders, new_version(f"{root}/orders"), buckets), new_version(f"{root}/mart"), buckets)
 
 
 def update_delivery_mart(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -64,6 +64,21 @@ def test_mart_equals_a_full_build_after_each_batch_and_ignores_repeats(spark, sf
         assert now.exceptAll(whole).isEmpty() and whole.exceptAll(now).isEmpty()
 
 
+def test_a_batch_shuffles_only_its_reviews(spark, sf0001, tmp_path):
+    data = OrderData(spark, sf0001)
+    reviews = data.staged["stg_order_reviews"]
+    mart = upkeep.delivery_mart(data, str(tmp_path))
+    mart.apply(reviews.where("review_score < 3"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mart.changes(reviews)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # The reviews meet the mart and the orders, dealt out by order for each.
+    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 2
+
+
 def test_quarantine_cascades_and_leaves_clean_rows(spark, small, tmp_path):
     data = OrderData(spark, small)
     kept, counts = upkeep.quarantine(data.raw_tables, str(tmp_path))
