@@ -280,8 +280,15 @@ def fit_secrets(docs: DataFrame, max_rows: int = 3_000, rounds: int = 12, id_col
     # Equal texts, as from copies of a document, count once, and so do rows that repeat an id.
     rows = (docs.join(F.broadcast(ids), id_col).select(F.col(text_col).cast("string").alias("text")).distinct()
             .orderBy(F.xxhash64("text")).limit(max_rows).mapInArrow(run, "features array<string>, tags array<int>")
-            .orderBy(F.xxhash64("features"), "features").collect())
-    return _fitted([([t.split() for t in r.features], r.tags) for r in rows], rounds)
+            .orderBy(F.xxhash64("features"), "features").toArrow())
+    return _fitted(_chains(rows), rounds)
+
+
+def _chains(rows: pa.Table) -> list[tuple[list[list[str]], list[int]]]:
+    """Features per token and tags of every chain; a feature is held once, however many tokens have it."""
+    names: dict[str, str] = {}
+    return [([[names.setdefault(f, f) for f in token.split()] for token in row["features"]], row["tags"])
+            for batch in rows.to_batches(max_chunksize=1_000) for row in batch.to_pylist()]
 
 
 def _fitted(chains: list[tuple[list[list[str]], list[int]]], rounds: int, batch: int = 64) -> SecretModel:

@@ -8,6 +8,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 
 from parcelwise.llm import secrets as S
 
@@ -89,3 +90,10 @@ def test_field_finds_secrets_that_no_pattern_knows(spark):
     assert got[None].redacted == "[secret]" and got[903].spans == []
     assert not any(s.kind == "tagged" for i in range(300) for s in got[i].spans)
     assert S.find_secrets(docs.limit(0), S.fit_secrets(docs.limit(0))).count() == 0
+
+
+def test_training_holds_each_feature_once():
+    features = ["bias kinds=a left=the", "bias kinds=a right=end"]
+    chains = S._chains(pa.table({"features": [features] * 50, "tags": [[0, 1]] * 50}))
+    assert chains[0] == ([f.split() for f in features], [0, 1]) and len(chains) == 50
+    assert len({id(f) for tokens, _ in chains for token in tokens for f in token}) == 4
