@@ -101,6 +101,21 @@ def test_logistic_fit_matches_direct_solve(spark):
     assert np.allclose(X[:, :7].std(axis=0), 1, atol=1e-9)
 
 
+def test_large_training_tables_are_read_in_even_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = 2 * cores * T.TASK_ROWS + 1
+    spread = T.spread_evenly(spark.range(0, rows, 1, 2), rows)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and len(sizes) == 3 * cores and max(sizes) <= T.TASK_ROWS
+    small = spark.range(10)
+    assert T.spread_evenly(small, 10) is small
+
+
+def test_large_fits_run_one_at_a_time(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [T.fits_at_once(spark, rows, 5) for rows in (0, 1_000, cores * T.CORE_ROWS // 2, cores * T.CORE_ROWS + 1)] == [5, 5, 2, 1]
+
+
 def test_scores_reload_and_unseen_categories(spark, tmp_path):
     train = spark.createDataFrame(_train_rows(), SCHEMA)
     encoder, _ = T.fit_encoding(train)

@@ -48,9 +48,10 @@ def test_cohorts_with_one_busy_account(spark):
     assert got == [(1, 0, 2, 57, 57), (1, 2, 1, 60, 117), (3, 0, 1, 5, 5)]
 
 
-def test_model_jobs(spark, sf0001):
+def test_model_jobs(spark, sf0001, tmp_path):
+    # Models are kept per folder, and other tests may have trained one for the extract itself.
     with pytest.raises(FileNotFoundError, match="train_delay_model"):
-        modeling.score_delivered_orders(spark, f"{sf0001}/")
+        modeling.score_delivered_orders(spark, f"{tmp_path}/")
     board = modeling.train_delay_model(spark, sf0001, trees=2).collect()
     best = max(r.f1 for r in board)
     assert [r.model for r in board if r.selected] == [next(r.model for r in board if r.f1 == best)]
