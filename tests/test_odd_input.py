@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -50,8 +51,9 @@ def test_cohorts_with_one_busy_account(spark):
 
 def test_model_jobs(spark, sf0001, tmp_path):
     # Models are kept per folder, and other tests may have trained one for the extract itself.
+    sf0001 = shutil.copytree(sf0001, f"{tmp_path}/extract")
     with pytest.raises(FileNotFoundError, match="train_delay_model"):
-        modeling.score_delivered_orders(spark, f"{tmp_path}/")
+        modeling.score_delivered_orders(spark, f"{sf0001}/")
     board = modeling.train_delay_model(spark, sf0001, trees=2).collect()
     best = max(r.f1 for r in board)
     assert [r.model for r in board if r.selected] == [next(r.model for r in board if r.f1 == best)]
