@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words up to this length are remembered with their ids, and how many of them.
-SHORT, REMEMBERED = 40, 1 << 17
+SHORT, REMEMBERED = 40, 1 << 18
 
 
 class PieceEncoder:
@@ -45,8 +46,11 @@ class PieceEncoder:
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         # Where no piece goes on past the end of a word, words can be encoded one by one.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores)
-        self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # The finest such cut sets letters apart from other characters; the last one leaves the text whole.
+        joined = {c for piece in self.scores if len(piece) > 1 for c in piece if not c.isalpha()} - {SPACE}
+        marks = re.escape("".join(sorted(joined | set(string.digits + string.punctuation + string.whitespace))))
+        cuts = (f"{SPACE}*(?:[^{SPACE}{marks}]+|[{marks}]+)|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+")
+        self.words = next(cut for cut in map(re.compile, cuts) if all(cut.fullmatch(piece) for piece in self.scores))
         self.compatible = lru_cache(1 << 20)(self._compatible)
         self.remembered = lru_cache(REMEMBERED)(self._encode)
 
@@ -94,6 +98,12 @@ class PieceEncoder:
         return self.model.decode(ids)
 
 
+@lru_cache(1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a model; the tasks of one worker share what it remembers."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
@@ -107,7 +117,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
+        encoder = _encoder(model.value)
         for batch in batches:
             # Long texts leave in batches of their own, so memory holds few of them at a time.
             keys, ids, texts, held = [], [], [], 0

@@ -37,6 +37,15 @@ def test_prefix_table_gives_the_merged_pieces(encoder):
         assert [encoder.pieces[i] for i in encoder._encode(word)] == encoder.merged(word), word
 
 
+def test_words_end_where_no_piece_goes_on(encoder):
+    assert encoder.words.findall("▁▁end.\nNext▁(2)▁") == ["▁▁end", ".\n", "Next", "▁(2)", "▁"]
+    rng = random.Random(3)
+    parts = ["▁", "²", ".", "½", "_", "\n", "é", "ab", "er", "Ⅷ", "9", "🎉", "٣", "'s", "”", "中"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        assert encoder.encode(text) == encoder.model.encode(text), text
+
+
 def test_each_row_is_encoded_and_decoded(spark, encoder):
     texts = [None, "", " ", "x", "two  spaces \n", "long word " * 30_000, "x", "🎉 é\x00"]
     docs = spark.createDataFrame([(None if i == 3 else i // 2, t, [1]) for i, t in enumerate(texts)],
