@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,18 @@ PATTERNS = (
     # Runs are matched whole, so only long ones need to be tried.
     ("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24),
 )
+# Every name that the first pattern takes holds one of these; looking for them is much faster than the pattern.
+ASSIGNED = ("passw", "secret", "token", "api")
 TAGGED = "tagged"
 ORDER = {kind: i for i, kind in enumerate([p[0] for p in PATTERNS] + [TAGGED])}
 
 _TOKEN = re.compile(r"""[^\s"'`<>()\[\]{},;:=|]+=*""")
+_PARTS = re.compile(f"({_TOKEN.pattern})")
+_SET = re.compile("[:=](?:(?<=[A-Za-z_].)|(?<=[A-Za-z_] .))")
 _WORD = re.compile(r"[^\W\d]+")
 NEAR = 3
+# Tokens whose scores are remembered.
+REMEMBERED = 1 << 18
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 # Probability a tagged secret must have; keeps prose with numbers alone.
 LEAST_PROBABILITY = 0.9
@@ -45,7 +52,9 @@ LEAST_PROBABILITY = 0.9
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of all pattern matches that are long enough."""
-    return [(m.start(), m.end(), kind) for kind, pattern, group, least in PATTERNS
+    lower = text.lower()
+    named = any(name in lower for name in ASSIGNED)
+    return [(m.start(), m.end(), kind) for kind, pattern, group, least in PATTERNS if named or kind != "assign"
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
@@ -53,14 +62,21 @@ _KINDS = str.maketrans(string.ascii_lowercase + string.ascii_uppercase + string.
 _REPEATED, _FOREIGN = re.compile(r"(.)\1+"), re.compile(r"[^\x00-\x7f]")
 
 
+@lru_cache(1 << 16)
+def _form(kinds: str) -> tuple:
+    """What the kinds of a token's characters tell of its shape."""
+    size = len(kinds)
+    return (_REPEATED.sub(r"\1", kinds)[:8], "".join(sorted(set(kinds))), min(size, 65), 5 * kinds.count("9") // size,
+            min(9, kinds.count("a9") + kinds.count("A9")))
+
+
 def _shape(token: str) -> tuple:
     """What a token looks like: its kinds of characters in order and as a set, length, digits, variety and changes."""
     kinds = token.translate(_KINDS)
     if not kinds.isascii():
         kinds = _FOREIGN.sub("a", kinds)
-    size = len(token)
-    return (_REPEATED.sub(r"\1", kinds)[:8], "".join(sorted(set(kinds))), min(size, 65), 5 * kinds.count("9") // size,
-            min(len(set(token)), 24), not token.strip("0123456789abcdefABCDEF"), min(9, kinds.count("a9") + kinds.count("A9")))
+    *form, changes = _form(kinds) if len(kinds) <= 64 else _form.__wrapped__(kinds)
+    return (*form, min(len(set(token)), 24), not token.strip("0123456789abcdefABCDEF"), changes)
 
 
 def _shape_names(shape: tuple) -> list[str]:
@@ -76,11 +92,13 @@ def _word(token: str) -> str:
 
 def _tokens(text: str) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Spans and texts of all tokens, and whether each follows an assignment and a quote (0 to 3)."""
-    spans = [m.span() for m in _TOKEN.finditer(text)]
-    places = np.array(spans, int).reshape(-1, 2)
+    # Tokens and what lies between them, in turn.
+    parts = _PARTS.split(text)
+    places = np.cumsum(np.fromiter(map(len, parts), int, len(parts)))[:-1].reshape(-1, 2)
     codes = np.concatenate([np.zeros(3, "<u4"), np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")])
     near = codes[places[:, :1] + np.arange(3)]
-    return places, [text[a:b] for a, b in spans], 2 * np.isin(near, (58, 61)).any(axis=1) + np.isin(near[:, 2], (34, 39, 96))
+    last = near[:, 2]
+    return places, parts[1::2], 2 * ((near == 58) | (near == 61)).any(axis=1) + ((last == 34) | (last == 39) | (last == 96))
 
 
 def _features(text: str) -> list[str]:
@@ -92,7 +110,7 @@ def _features(text: str) -> list[str]:
 
 
 def _file_features(text: str) -> list[str]:
-    return [f"file_set={min(3, len(re.findall('[A-Za-z_] ?[:=] ?', text)))}",
+    return [f"file_set={sum(1 for _ in islice(_SET.finditer(text), 3))}",
             f"file_length={int(math.log10(len(text) + 1))}"]
 
 
@@ -116,7 +134,12 @@ class SecretModel:
         self.gain = np.array([min(gain[y] + [steps[p, 0] - steps[p, y] for p, t, _ in allowed if t == y]) for y in (BEGIN, INSIDE)])
         self.begun = np.array([min(begun[y] + last[y]) for y in (BEGIN, INSIDE)])
         self._shapes: dict[tuple, tuple[float, ...]] = {}
-        self._row = None
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty what is remembered of tokens: a row of ``_rows`` for each."""
+        self._places: dict[str, int] = {}
+        self._rows, self._used = np.empty((1 << 12, 9)), 0
 
     def __getstate__(self):
         return self.weights, self.steps
@@ -139,12 +162,23 @@ class SecretModel:
 
     def emissions(self, tokens: list[str], gaps: np.ndarray, file: list[str]) -> np.ndarray:
         """Scores of the tags of every token."""
-        self._row = self._row or lru_cache(1 << 17)(self._scores)
         if len(self._shapes) > 1 << 17:
             self._shapes.clear()
-        place: dict[str, int] = {}
-        at = [place.setdefault(t, len(place)) for t in tokens]
-        scores = np.array([self._row(t) if len(t) <= 64 else self._scores(t) for t in place]).reshape(-1, 3, 3)[at]
+        if self._used > REMEMBERED:
+            self._forget()
+        places = self._places
+        new = [t for t in dict.fromkeys(tokens) if t not in places]
+        if new:
+            first, self._used = self._used, self._used + len(new)
+            if self._used > len(self._rows):
+                self._rows = np.concatenate([self._rows, np.empty((self._used, 9))])
+            self._rows[first:self._used] = [self._scores(t) for t in new]
+            places.update(zip(new, range(first, self._used)))
+        scores = self._rows[[places[t] for t in tokens]].reshape(-1, 3, 3)
+        for token in new:
+            # Long tokens hardly come again and would take much memory.
+            if len(token) > 64:
+                del places[token]
         found = scores[:, 0] + self.gaps[gaps] + self._sum(file)
         found[1:] += scores[:-1, 1]
         found[:-1] += scores[1:, 2]

@@ -97,3 +97,22 @@ def test_training_holds_each_feature_once():
     chains = S._chains(pa.table({"features": [features] * 50, "tags": [[0, 1]] * 50}))
     assert chains[0] == ([f.split() for f in features], [0, 1]) and len(chains) == 50
     assert len({id(f) for tokens, _ in chains for token in tokens for f in token}) == 4
+
+
+def test_tokens_of_equal_kinds_share_their_form():
+    rng = random.Random(6)
+    model, before = S.SecretModel({"bias": (1.0, 2.0, 3.0)}, S._forbid(np.zeros((3, 3)))), S._form.cache_info().misses
+    text = " ".join("".join(rng.choice(string.ascii_lowercase) for _ in range(9)) for _ in range(2000))
+    _, tokens, gaps = S._tokens(text)
+    assert tokens == text.split() and (model.emissions(tokens, gaps, []) == [1, 2, 3]).all()
+    assert S._form.cache_info().misses <= before + 1
+
+
+def test_remembered_tokens_are_bounded(monkeypatch):
+    monkeypatch.setattr(S, "REMEMBERED", 50)
+    model = S.SecretModel({"left=one": (1.0, 0.0, 0.0), "length=7": (0.0, 2.0, 0.0)}, S._forbid(np.zeros((3, 3))))
+    for start in range(0, 300, 60):
+        tokens = ["one", *(f"t{i}" for i in range(start, start + 60)), "x" * 70]
+        found = model.emissions(tokens, np.zeros(62, int), [])
+        assert found[1].tolist() == [1, 0, 0] and found[-1].tolist() == [0, 2, 0] and not found[2:-1].any()
+        assert len(model._places) == 61
