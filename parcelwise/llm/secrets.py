@@ -15,7 +15,7 @@ import re
 import string
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
 
@@ -318,21 +318,35 @@ def fit_secrets(docs: DataFrame, max_rows: int = 3_000, rounds: int = 12, id_col
     return _fitted(_chains(rows), rounds)
 
 
-def _chains(rows: pa.Table) -> list[tuple[list[list[str]], list[int]]]:
-    """Features per token and tags of every chain; a feature is held once, however many tokens have it."""
-    names: dict[str, str] = {}
-    return [([[names.setdefault(f, f) for f in token.split()] for token in row["features"]], row["tags"])
-            for batch in rows.to_batches(max_chunksize=1_000) for row in batch.to_pylist()]
+class Chains(Sequence):
+    """Features per token and tags of every chain in stored rows, each chain read when it is asked for.
+
+    A feature is held once, however many tokens have it.
+    """
+
+    def __init__(self, features: pa.Array, tags: pa.Array):
+        self.features, self.tags = features, tags
+        self.names: dict[str, str] = {}
+
+    def __len__(self) -> int:
+        return len(self.tags)
+
+    def __getitem__(self, i: int) -> tuple[list[list[str]], list[int]]:
+        return [[self.names.setdefault(f, f) for f in token.split()] for token in self.features[i].as_py()], self.tags[i].as_py()
+
+
+def _chains(rows: pa.Table) -> Chains:
+    return Chains(rows["features"].combine_chunks(), rows["tags"].combine_chunks())
 
 
-def _fitted(chains: list[tuple[list[list[str]], list[int]]], rounds: int, batch: int = 64) -> SecretModel:
+def _fitted(chains: Sequence[tuple[list[list[str]], list[int]]], rounds: int, batch: int = 64) -> SecretModel:
     names = Counter(f for features, _ in chains for token in features for f in token)
     index = {f: i for i, f in enumerate(sorted(f for f, n in names.items() if n > 2))}
     none = len(index)
     width = max((len(t) for features, _ in chains for t in features), default=1)
     # Chains are filled up with tokens without features that are outside.
-    known = np.full((len(chains), CHAIN, width), none)
-    truth = np.zeros((len(chains), CHAIN), int)
+    known = np.full((len(chains), CHAIN, width), none, np.int32)
+    truth = np.zeros((len(chains), CHAIN), np.int8)
     for i, (features, tags) in enumerate(chains):
         truth[i, :len(tags)] = tags
         for j, token in enumerate(features):
@@ -341,10 +355,11 @@ def _fitted(chains: list[tuple[list[list[str]], list[int]]], rounds: int, batch:
     weights, steps = np.zeros((none + 1, 3)), np.zeros((3, 3))
     seen_w, seen_s = np.full_like(weights, 1e-3), np.full_like(steps, 1e-3)
     for turn in range(rounds):
-        # Every third round hides the neighbouring words, so that shape counts where a name was never seen.
-        used = np.where(words[known], none, known) if turn % 3 == 1 else known
         for at in range(0, len(chains), batch):
-            tokens, tags = used[at:at + batch], truth[at:at + batch]
+            tokens, tags = known[at:at + batch], truth[at:at + batch]
+            # Every third round hides the neighbouring words, so that shape counts where a name was never seen.
+            if turn % 3 == 1:
+                tokens = np.where(words[tokens], none, tokens)
             expected, moves = _marginals(weights[tokens].sum(axis=2), _forbid(steps))
             before = np.concatenate([np.zeros((len(tags), 1), int), tags[:, :-1]], axis=1)
             np.subtract.at(moves, (before, tags), 1)

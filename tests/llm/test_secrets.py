@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,16 @@ def test_training_holds_each_feature_once():
     assert len({id(f) for tokens, _ in chains for token in tokens for f in token}) == 4
 
 
+def test_training_rows_are_read_one_by_one():
+    rows = pa.table({"features": [["bias kinds=a left=the right=end"] * 8] * 3000, "tags": [[0] * 8] * 3000})
+    tracemalloc.start()
+    try:
+        assert sum(len(tags) for _, tags in S._chains(rows)) == 24_000
+        assert tracemalloc.get_traced_memory()[1] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_tokens_of_equal_kinds_share_their_form():
     rng = random.Random(6)
     model, before = S.SecretModel({"bias": (1.0, 2.0, 3.0)}, S._forbid(np.zeros((3, 3)))), S._form.cache_info().misses
